@@ -3,7 +3,7 @@
 Each report counts a different set of rows (bank actions in or out, roster
 names only, dated rows only, a time scope), so these stay separate small
 operators instead of one shared filter. Time scopes are ``ts`` ranges that
-Catalyst pushes to the scan; on a store partitioned by ``book_date`` the same
+Catalyst pushes to the scan; on the store partitioned by ``book_month`` the same
 bounds also prune partitions.
 """
 
@@ -21,12 +21,14 @@ SCOPES = ("session", "all", "month", "range")
 
 
 def _with_partition_bounds(df: DataFrame, first: dt.datetime, after: dt.datetime) -> DataFrame:
-    """Add the matching ``book_date`` bounds when reading a date-partitioned
-    store, so only the needed partitions are listed and read."""
-    if "book_date" not in df.columns:
+    """Add the matching ``book_month`` bounds when reading the month-partitioned
+    normalised store, so only the needed partitions are listed and read."""
+    if "book_month" not in df.columns:
         return df
     last = (after - dt.timedelta(microseconds=1)).date()
-    return df.where(F.col("book_date").between(F.lit(first.date()), F.lit(last)))
+    return df.where(
+        F.col("book_month").between(F.lit(first.date().replace(day=1)), F.lit(last.replace(day=1)))
+    )
 
 
 def player_entries(ledger: DataFrame) -> DataFrame:

@@ -110,13 +110,24 @@ class LedgerStore(AppendOnlyTable):
         return result
 
 
+PARTITION_COLUMN = "book_month"
+
+
 def write_normalised(df: DataFrame, path: str) -> None:
-    """Store a normalised ledger partitioned by booking date, so scoped reports
-    read only the dates they need. Undated rows land in the null partition."""
+    """Store a normalised ledger partitioned by booking month, so scoped
+    reports list and read only the months they need; undated rows land in the
+    null partition.
+
+    Rows are sorted by time inside each task before writing, so Parquet
+    row-group statistics on ``ts`` also skip most of a month for day- or
+    session-sized scopes. No shuffle is added: each task writes its own rows,
+    one file per month it holds, so a busy month is spread over many tasks.
+    """
     (
-        df.withColumn("book_date", F.to_date("ts"))
+        df.withColumn(PARTITION_COLUMN, F.trunc(F.col("ts").cast("date"), "month"))
+        .sortWithinPartitions(PARTITION_COLUMN, "ts", "seq")
         .write.mode("errorifexists")
-        .partitionBy("book_date")
+        .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
 
