@@ -24,8 +24,8 @@ DATE_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
 # Hour:minute with one or two digits each.
 TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
 
-# Leading or trailing white space, including Unicode spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space ignored around an amount.
+_EDGE_SPACE = " \t\n\r\f"
 
 
 def amount_text_value(text: Column) -> Column:
@@ -35,7 +35,7 @@ def amount_text_value(text: Column) -> Column:
     white space is ignored, and the number is rounded half up to cents. Values
     of 1e16 or more overflow ``DECIMAL(18,2)`` and give null.
     """
-    cleaned = F.regexp_replace(F.regexp_replace(text, ",", "."), _EDGE_SPACE, "")
+    cleaned = F.btrim(F.translate(text, ",", "."), F.lit(_EDGE_SPACE))
     return F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast(MONEY))
 
 
@@ -66,8 +66,11 @@ def number_text(column: Column, data_type: T.DataType) -> Column:
     return column.cast("string")
 
 
-def _part(text: Column, pattern: str, index: int) -> Column:
-    return F.regexp_extract(text, pattern, index).cast("int")
+def _fields(text: Column, separator: str, count: int) -> list[Column]:
+    """The first ``count`` integer fields of ``text`` split at ``separator``
+    (null where a field is missing or not a number)."""
+    parts = F.split(text, separator, count)
+    return [F.try_element_at(parts, F.lit(i + 1)).try_cast("int") for i in range(count)]
 
 
 def date_parts(text: Column) -> tuple[Column, Column, Column, Column]:
@@ -76,21 +79,15 @@ def date_parts(text: Column) -> tuple[Column, Column, Column, Column]:
     Only the shape is checked here; calendar validity is left to
     ``try_make_timestamp_ntz``, which yields null for impossible dates.
     """
-    valid = F.coalesce(text.rlike(DATE_PATTERN), F.lit(False))
-    return (
-        valid,
-        _part(text, DATE_PATTERN, 3),
-        _part(text, DATE_PATTERN, 2),
-        _part(text, DATE_PATTERN, 1),
-    )
+    day, month, year = _fields(text, r"\.", 3)
+    valid = F.coalesce(text.rlike(DATE_PATTERN) & (year >= 1), F.lit(False))
+    return valid, year, month, day
 
 
 def time_parts(text: Column) -> tuple[Column, Column, Column]:
     """(valid, hour, minute) of ``H:m`` time text, hour 0-23 and minute 0-59."""
-    shaped = F.coalesce(text.rlike(TIME_PATTERN), F.lit(False))
-    hour = _part(text, TIME_PATTERN, 1)
-    minute = _part(text, TIME_PATTERN, 2)
-    valid = shaped & (hour <= 23) & (minute <= 59)
+    hour, minute = _fields(text, ":", 2)
+    valid = F.coalesce(text.rlike(TIME_PATTERN) & (hour <= 23) & (minute <= 59), F.lit(False))
     return valid, hour, minute
 
 
@@ -98,16 +95,22 @@ def timestamp_and_flag(date_text: Column, time_text: Column) -> tuple[Column, Co
     """Minute timestamp (no zone) and whether both parts parsed.
 
     A valid date with a missing or bad time falls back to midnight; a bad date
-    gives a null timestamp.
+    gives a null timestamp. The expression has no branch around the expensive
+    parts (splits, pattern tests, the timestamp construction): invalid parts
+    become null arguments instead. That lets Spark evaluate each shared part
+    once per row, also where the optimizer inlines it into a pushed-down
+    filter.
     """
     date_ok, year, month, day = date_parts(date_text)
     time_ok, hour, minute = time_parts(time_text)
-    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    exact = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
-    ts = (
-        F.when(~date_ok | (year < 1), F.lit(None).cast(T.TimestampNTZType()))
-        .when(time_ok, exact)
-        .otherwise(midnight)
+    zero = F.lit(0)
+    ts = F.try_make_timestamp_ntz(
+        F.when(date_ok, year),
+        month,
+        day,
+        F.when(time_ok, hour).otherwise(zero),
+        F.when(time_ok, minute).otherwise(zero),
+        zero,
     )
-    ts_ok = F.coalesce(ts.isNotNull() & time_ok, F.lit(False))
+    ts_ok = ts.isNotNull() & time_ok
     return ts, ts_ok

@@ -26,6 +26,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,6 +138,9 @@ def ordered_scan(
         if not (isinstance(vtype, T.DecimalType) and vtype.scale == 2 and vtype.precision <= 18):
             raise TypeError(f"running sums need a DECIMAL(p,2) money column, got {vtype}")
         prepared = df.withColumn(_CENTS, F.coalesce((F.col(value) * 100).cast("long"), F.lit(0).cast("long")))
+    # The sort samples its input for range bounds and then reads it again to
+    # shuffle; keeping the narrow input avoids computing it twice.
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     sorted_rows = prepared.orderBy(*[F.col(g).asc_nulls_first() for g in group], *order)
     out_schema = T.StructType(
         prepared.schema.fields
@@ -145,6 +149,7 @@ def ordered_scan(
     )
     local = sorted_rows.mapInArrow(_local_scan(group, value is not None), out_schema)
     local = local.checkpoint(eager=True)
+    prepared.unpersist()
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value is not None:

@@ -24,9 +24,9 @@ stored AS (
     SELECT 'current' AS src, seq, Datum AS date_text, Zeit AS time_text, Spieler AS account,
            Typ AS action, Betrag AS amount_text, Notiz,
            CASE WHEN regexp_full_match(
-                    regexp_replace(replace(Betrag, ',', '.'), '^\\s+|\\s+$', '', 'g'),
+                    regexp_replace(replace(Betrag, ',', '.'), '^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$', '', 'g'),
                     '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
-                THEN TRY_CAST(regexp_replace(replace(Betrag, ',', '.'), '^\\s+|\\s+$', '', 'g') AS DECIMAL(18,2))
+                THEN TRY_CAST(regexp_replace(replace(Betrag, ',', '.'), '^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$', '', 'g') AS DECIMAL(18,2))
            END AS parsed
     FROM ledger_rows
     UNION ALL
