@@ -45,6 +45,10 @@ _OFF_S = "_scan_off_s"
 # back to Python integers for that batch.
 _SAFE_CENTS = 2**62
 
+# Inputs with at most this many rows are numbered by a plain window in one
+# task; the count that proves the bound is taken from the persisted input.
+SINGLE_TASK_ROWS = 100_000
+
 
 def _local_scan(group: Sequence[str], with_value: bool):
     """Per-partition numbering and running sum over already sorted rows."""
@@ -120,6 +124,7 @@ def ordered_scan(
     value: str | None = None,
     position: str | None = "position",
     running: str | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``position`` (1..n) and optionally a running sum of ``value``.
 
@@ -128,6 +133,11 @@ def ordered_scan(
     without funnelling a group (or the whole table) through one task.
     ``value`` must be a cents-scale money column (``DECIMAL(p,2)``, p <= 18);
     the running sum is returned as ``DECIMAL(28,2)``.
+
+    When a count shows the input has at most ``single_task_rows`` rows (for
+    example one row per account), the plain window is used instead: its single
+    task is then bounded by that check, and the scan's extra jobs would cost
+    more than they save.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -141,6 +151,10 @@ def ordered_scan(
     # The sort samples its input for range bounds and then reads it again to
     # shuffle; keeping the narrow input avoids computing it twice.
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    if prepared.count() <= single_task_rows:
+        small = _small_scan(prepared, df.columns, order, group, value, position, running).checkpoint(eager=True)
+        prepared.unpersist()
+        return small
     sorted_rows = prepared.orderBy(*[F.col(g).asc_nulls_first() for g in group], *order)
     out_schema = T.StructType(
         prepared.schema.fields
@@ -178,6 +192,18 @@ def ordered_scan(
     return joined.select(*result_cols)
 
 
+def _small_scan(prepared, columns, order, group, value, position, running) -> DataFrame:
+    """The window form of the scan, for inputs proven small by a count."""
+    window = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
+    out = [F.col(f"`{c}`") for c in columns]
+    if position is not None:
+        out.append(F.row_number().over(window).cast("long").alias(position))
+    if running is not None and value is not None:
+        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out.append(F.sum(F.col(value)).over(frame).cast(TOTAL).alias(running))
+    return prepared.select(*out)
+
+
 def top_positions(df: DataFrame, order: Sequence[Column], k: int, position: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order`` with their positions 1..k.
 

@@ -16,6 +16,7 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,8 +123,11 @@ def _partition_extremes():
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            cents = batch.column("_cents").to_numpy(zero_copy_only=False).astype(object)
-            prefix = np.cumsum(cents) + running
+            cents = batch.column("_cents").to_numpy(zero_copy_only=False)
+            if int(np.abs(cents).max()) * len(cents) + abs(running) < 2**62:
+                prefix = np.cumsum(cents.astype(np.int64)) + np.int64(running)
+            else:
+                prefix = np.cumsum(cents.astype(object)) + running
             running = int(prefix[-1])
             low = int(prefix.min()) if low is None else min(low, int(prefix.min()))
             high = int(prefix.max()) if high is None else max(high, int(prefix.max()))
@@ -147,9 +151,13 @@ def balance_range_all(ledger: DataFrame) -> DataFrame:
 
     Needs no per-row balances: one sorted pass yields, per partition, its
     total and the extremes of its local running sum; the global extremes are
-    those plus the partition's offset. The summary has one row per partition.
+    those plus the partition's offset. The summary has one row per partition,
+    so the final window over it runs on a table bounded by the partition
+    count.
     """
     rows = ledger.select("ts", "seq", (F.col("net") * 100).cast("long").alias("_cents"))
+    # The sort samples its input and then reads it again; keep it once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     dec = T.DecimalType(38, 0)
     summary = rows.orderBy(*ledger_order()).mapInArrow(
         _partition_extremes(),
@@ -162,6 +170,8 @@ def balance_range_all(ledger: DataFrame) -> DataFrame:
             ]
         ),
     )
+    summary = summary.checkpoint(eager=True)
+    rows.unpersist()
     earlier = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     shifted = summary.select(
         "low", "high", F.coalesce(F.sum("total").over(earlier), F.lit(0).cast(dec)).alias("offset")

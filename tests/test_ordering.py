@@ -30,6 +30,16 @@ def _rows(seed: int, n: int):
 SCHEMA = "seq long, ts timestamp_ntz, grp string, net decimal(18,2)"
 
 
+@pytest.fixture()
+def many_partitions(spark):
+    """Keep every range partition of a sort separate, as on large data."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
 def _brute(rows, grouped: bool):
     """Sort in Python and number / sum sequentially."""
     def key(r):
@@ -48,18 +58,21 @@ def _brute(rows, grouped: bool):
     return sorted(out, key=lambda x: (x[0], x[4]))
 
 
+@pytest.mark.parametrize("single_task_rows", [0, 100_000])
 @pytest.mark.parametrize("partitions", [1, 7, 23])
 @pytest.mark.parametrize("grouped", [False, True])
-def test_scan_matches_brute_force(spark, partitions, grouped):
+def test_scan_matches_brute_force(spark, many_partitions, partitions, grouped, single_task_rows):
     rows = _rows(partitions, 600)
     df = spark.createDataFrame(rows, SCHEMA).repartition(partitions)
     order = [F.col("ts").asc_nulls_last(), F.col("seq").asc()]
-    got = ordered_scan(df, order, group=["grp"] if grouped else (), value="net", running="run")
+    got = ordered_scan(
+        df, order, group=["grp"] if grouped else (), value="net", running="run", single_task_rows=single_task_rows
+    )
     got = sorted(((r.seq, r.ts, r.grp, r.net, r.position, r.run) for r in got.collect()), key=lambda x: (x[0], x[4]))
     assert got == _brute(rows, grouped)
 
 
-def test_running_balance_laws(spark):
+def test_running_balance_laws(spark, many_partitions):
     rows = _rows(3, 900)
     ledger = spark.createDataFrame(rows, SCHEMA)
     balances = running_balance(ledger).collect()
@@ -75,4 +88,17 @@ def test_running_balance_laws(spark):
 
 def test_scan_of_empty_input(spark):
     empty = spark.createDataFrame([], SCHEMA)
-    assert ordered_scan(empty, ledger_order(), value="net", running="run").count() == 0
+    for bound in (0, 100_000):
+        assert ordered_scan(empty, ledger_order(), value="net", running="run", single_task_rows=bound).count() == 0
+
+
+def test_parallel_scan_splits_a_hot_group(spark, many_partitions):
+    """One group holding most rows is numbered across many tasks."""
+    rows = [(i, None, "hot" if i % 10 else "cold", Decimal("1.00")) for i in range(5000)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(9)
+    sorted_hot = df.where(F.col("grp") == "hot").orderBy("seq")
+    assert sorted_hot.select(F.spark_partition_id()).distinct().count() > 1
+    got = ordered_scan(df, [F.col("seq").asc()], group=["grp"], value="net", running="run", single_task_rows=0)
+    hot = got.where(F.col("grp") == "hot")
+    assert sorted(r.position for r in hot.collect()) == list(range(1, 4501))
+    assert hot.agg(F.max("run")).first()[0] == Decimal("4500.00")
