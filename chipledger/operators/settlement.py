@@ -39,19 +39,29 @@ def settlement_by_day(ledger: DataFrame, roster: DataFrame, tolerance: str = "0.
 
     For each date ``d`` with at least one dated roster booking, a roster
     account's window is its bookings on ``d`` and ``d - 1``. Each daily sum is
-    emitted for its own date and for the next one, then summed per
-    (day, account): two small aggregations instead of a self-join over a
-    date range.
+    emitted for its own date (marked as a day with bookings) and for the next
+    one, then summed per (day, account): two partial aggregations instead of a
+    self-join over a date range. The days with bookings come from the same
+    aggregated table, so the ledger is scanned once.
     """
     dated = filters.roster_entries(ledger.where(F.col("ts").isNotNull()), roster)
     daily = dated.groupBy("account", F.to_date("ts").alias("day")).agg(F.sum("net").alias("_net"))
-    spread = daily.select(
+    shifted = daily.select(
         "account",
-        F.explode(F.array(F.col("day"), F.date_add(F.col("day"), 1))).alias("day"),
         "_net",
+        F.explode(
+            F.array(
+                F.struct(F.col("day").alias("day"), F.lit(True).alias("own")),
+                F.struct(F.date_add(F.col("day"), 1).alias("day"), F.lit(False).alias("own")),
+            )
+        ).alias("_d"),
+    ).select("account", "_net", F.col("_d.day").alias("day"), F.col("_d.own").alias("own"))
+    windows = shifted.groupBy("day", "account").agg(
+        F.sum("_net").alias("_net"), F.max(F.col("own").cast("int")).alias("_own")
     )
-    windows = spread.groupBy("day", "account").agg(F.sum("_net").alias("_net"))
-    active_days = daily.select("day").distinct()
+    # Both branches read every aggregate column, so they plan the same
+    # aggregation below and Spark reuses its shuffle instead of rescanning.
+    active_days = windows.where((F.col("_own") == 1) & F.col("_net").isNotNull()).select("day").distinct()
     debts = windows.where(F.col("_net") > F.lit(Decimal(tolerance)))
     return debts.join(active_days, "day", "left_semi").select(
         "day", "account", total(F.col("_net")).alias("owed")

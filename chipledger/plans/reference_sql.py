@@ -194,17 +194,6 @@ SELECT seq, Datum, Zeit, Spieler, Typ, Betrag, Notiz FROM ledger_rows
 UNION ALL
 SELECT seq, Datum, Zeitstempel, Name, Aktion, CAST(Betrag AS VARCHAR), NULL FROM legacy_rows""",
     "rename_headers": "SELECT seq, date_text, time_text, account, action, amount_text FROM stored",
-    "conform_columns": """
-SELECT seq, Datum AS date_text, CAST(NULL AS VARCHAR) AS time_text, Spieler AS account, Typ AS action,
-       CAST(NULL AS VARCHAR) AS amount_text, Notiz
-FROM ledger_rows""",
-    "header_variants": f"SELECT {NORMALISED_COLUMNS} FROM current_ledger",
-    "missing_time_column": f"""
-SELECT seq, CAST(day AS TIMESTAMP) AS ts, false AS ts_ok,
-       CASE WHEN day IS NULL THEN {AS_OF_DATE} ELSE day - 1 END AS session_date
-FROM parts WHERE src = 'current'""",
-    "empty_ledger": f"SELECT {NORMALISED_COLUMNS} FROM current_ledger WHERE false",
-    "empty_balance": "SELECT CAST(coalesce(sum(net), 0) AS DECIMAL(28,2)) AS balance FROM current_ledger WHERE false",
     "ledger_ingest": f"SELECT {NORMALISED_COLUMNS} FROM ledger",
     "ledger_ingest_stream": f"SELECT {NORMALISED_COLUMNS} FROM current_ledger",
     "parse_amounts": "SELECT seq, amount, amount_ok FROM ledger",
