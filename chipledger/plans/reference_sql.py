@@ -212,6 +212,20 @@ SELECT seq, date_text, time_text, account, action,
        CASE WHEN NOT amount_ok AND NOT ts_ok THEN 'both' WHEN NOT amount_ok THEN 'amount' ELSE 'time' END AS reason
 FROM ledger WHERE NOT amount_ok OR NOT ts_ok""",
     "player_entries": "SELECT seq, account, action, net FROM players",
+    "name_variants": """
+SELECT name_key, account, bookings, profit, spellings
+FROM (SELECT *, count(*) OVER (PARTITION BY name_key) AS spellings
+      FROM (SELECT account, lower(trim(nfc_normalize(account), ' ')) AS name_key, count(*) AS bookings,
+                   CAST(-sum(net) AS DECIMAL(28,2)) AS profit
+            FROM ledger WHERE account IS NOT NULL GROUP BY account))
+WHERE spellings > 1""",
+    "double_entries": """
+SELECT b.seq, b.ts, b.account, b.action, b.amount, g.entries
+FROM (SELECT DISTINCT seq, account, action, amount, ts FROM ledger WHERE ts IS NOT NULL AND account IS NOT NULL) b
+JOIN (SELECT account, action, amount, ts, count(*) AS entries
+      FROM (SELECT DISTINCT seq, account, action, amount, ts FROM ledger WHERE ts IS NOT NULL AND account IS NOT NULL)
+      GROUP BY account, action, amount, ts HAVING count(*) > 1) g
+  ON b.account = g.account AND b.action IS NOT DISTINCT FROM g.action AND b.amount = g.amount AND b.ts = g.ts""",
     "current_session": f"{SCOPED_COLUMNS} WHERE {SESSION_SCOPE}",
     "current_month": f"{SCOPED_COLUMNS} WHERE ts >= TIMESTAMP '2025-06-01 00:00:00' AND ts < TIMESTAMP '2025-07-01 00:00:00'",
     "date_range": f"{SCOPED_COLUMNS} WHERE ts >= TIMESTAMP '2025-06-21 00:00:00' AND ts < TIMESTAMP '2025-06-29 00:00:00'",

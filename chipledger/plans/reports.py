@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timescopes import as_date, as_datetime
-from ..operators import aggregates, bookings, filters, normalize, ranking, rows, settlement, timeline
+from ..operators import aggregates, bookings, filters, normalize, quality, ranking, rows, settlement, timeline
 from ..sources import exports, tables
 from . import params
 
@@ -69,6 +69,14 @@ def flagged_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.flagged_rows(load_ledger(spark, source_dir))
 
 
+def name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.name_variants(load_ledger(spark, source_dir))
+
+
+def double_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.double_entries(load_ledger(spark, source_dir))
+
+
 # --- filters ---------------------------------------------------------------
 
 
