@@ -11,9 +11,9 @@ from . import edge
 
 
 def test_name_variants_group_case_space_and_unicode_form(spark):
-    decomposed = "Kröso"
+    decomposed = "Kro\u0308so"
     rows = [
-        (1, "01.03.2024", "20:00", "Kröso", "Einzahlung", "10"),
+        (1, "01.03.2024", "20:00", "Kr\u00f6so", "Einzahlung", "10"),
         (2, "01.03.2024", "20:01", "kröso", "Einzahlung", "10"),
         (3, "01.03.2024", "20:02", "Kröso ", "Auszahlung", "5"),
         (4, "01.03.2024", "20:03", decomposed, "Einzahlung", "1"),
@@ -22,8 +22,8 @@ def test_name_variants_group_case_space_and_unicode_form(spark):
     ]
     ledger = normalize.normalise(edge.export(spark, rows))
     got = {r.account: (r.name_key, r.bookings, r.spellings) for r in quality.name_variants(ledger).collect()}
-    assert set(got) == {"Kröso", "kröso", "Kröso ", decomposed}
-    assert {v[0] for v in got.values()} == {"kröso"}
+    assert set(got) == {"Kr\u00f6so", "kr\u00f6so", "Kr\u00f6so ", decomposed}
+    assert {v[0] for v in got.values()} == {"kr\u00f6so"}
     assert all(v[1] == 1 and v[2] == 4 for v in got.values())
 
 
