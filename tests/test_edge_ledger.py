@@ -180,3 +180,12 @@ def test_settlement_by_day_matches_debtors_on_as_of_date(ledger, spark):
     by_day = settlement.settlement_by_day(ledger, edge.roster(spark))
     today = {(r.account, r.owed) for r in by_day.where(F.col("day") == edge.AS_OF.date()).collect()}
     assert today == {("Ann", Decimal("25.00")), ("Bob", Decimal("15.00"))}
+
+
+@pytest.mark.parametrize("scope", ["session", "month", "range", "all"])
+def test_scope_never_changes_a_balance(ledger, scope):
+    everything = {r.seq: r.balance for r in timeline.running_balance(ledger).collect()}
+    scoped = timeline.balance_timeline(ledger, scope, edge.AS_OF).collect()
+    assert scoped
+    assert all(everything[r.seq] == r.balance for r in scoped)
+    assert [r.position for r in sorted(scoped, key=lambda r: r.position)] == list(range(1, len(scoped) + 1))

@@ -80,3 +80,15 @@ def test_stored_text_of_numeric_amounts(spark):
     amounts = {r.seq: (r.amount, r.amount_ok) for r in normalize.normalise(legacy).collect()}
     assert amounts[2] == (Decimal("20.00"), True)
     assert amounts[4] == (Decimal("0.00"), False)
+
+
+def test_csv_export_reads_like_parquet(spark, scratch):
+    csv_path = f"{scratch}/export.csv"
+    parquet_path = f"{scratch}/export.parquet"
+    export = edge.export(spark).withColumn("Notiz", F.lit("Tisch 2, hinten"))
+    # Columns in another order in the CSV file: binding is by header name.
+    export.select("Betrag", "Typ", "seq", "Zeit", "Datum", "Spieler", "Notiz").write.option("header", True).csv(csv_path)
+    export.write.parquet(parquet_path)
+    from_csv = normalize.ledger_from_exports(spark, [csv_path], fmt="csv")
+    from_parquet = normalize.ledger_from_exports(spark, [parquet_path])
+    assert _rows(from_csv) == _rows(from_parquet)
