@@ -10,8 +10,8 @@ low-cardinality key (a month, a day) puts a whole hot group into one task.
 2. one Arrow-batched pass per partition that numbers the rows and sums the
    value locally, restarting at group boundaries (``mapInArrow``; numpy
    vectorised, no per-row Python);
-3. a reliable checkpoint of that result, so the two passes that follow read
-   the same rows even if executors are lost;
+3. that result written once as a table in the shared checkpoint folder, so
+   the two passes that follow read the same rows even if executors are lost;
 4. per-partition tallies, turned into offsets for the groups that continue
    from an earlier partition. At most one group per partition continues, so
    the offset table has at most one row per partition: a proven bound, which
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import TOTAL
-from ..sources.fs import ensure_checkpoint_dir
+from ..sources.fs import materialise
 
 _PID = "_scan_pid"
 _IDX = "_scan_idx"
@@ -139,8 +139,6 @@ def ordered_scan(
     task is then bounded by that check, and the scan's extra jobs would cost
     more than they save.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     group = list(group)
     prepared = df
     if value is not None:
@@ -152,7 +150,7 @@ def ordered_scan(
     # shuffle; keeping the narrow input avoids computing it twice.
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     if prepared.count() <= single_task_rows:
-        small = _small_scan(prepared, df.columns, order, group, value, position, running).checkpoint(eager=True)
+        small = materialise(_small_scan(prepared, df.columns, order, group, value, position, running), "scan")
         prepared.unpersist()
         return small
     sorted_rows = prepared.orderBy(*[F.col(g).asc_nulls_first() for g in group], *order)
@@ -162,7 +160,7 @@ def ordered_scan(
         + ([T.StructField(_RUN, T.DecimalType(38, 0))] if value is not None else [])
     )
     local = sorted_rows.mapInArrow(_local_scan(group, value is not None), out_schema)
-    local = local.checkpoint(eager=True)
+    local = materialise(local, "scan")
     prepared.unpersist()
 
     aggs = [F.count(F.lit(1)).alias("_n")]

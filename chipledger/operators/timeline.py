@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ..functions import timescopes as ts_
 from ..functions.money import total
 from ..schema import TOTAL
+from ..sources.fs import materialise
 from . import aggregates, filters
 from .ordering import ordered_scan
 
@@ -170,7 +171,7 @@ def balance_range_all(ledger: DataFrame) -> DataFrame:
             ]
         ),
     )
-    summary = summary.checkpoint(eager=True)
+    summary = materialise(summary, "balance-extremes")
     rows.unpersist()
     earlier = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     shifted = summary.select(

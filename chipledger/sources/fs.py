@@ -44,6 +44,21 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/chipledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(df, name: str):
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder
+    and return it read back.
+
+    This cuts the lineage like a reliable checkpoint, in a single job: an RDD
+    checkpoint first computes its input for the action and then computes it
+    again to write the checkpoint files. The table is left in place for the
+    lazy readers of the returned DataFrame.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/chipledger-tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
