@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -66,7 +65,3 @@ def settlement_by_day(ledger: DataFrame, roster: DataFrame, tolerance: str = "0.
     return debts.join(active_days, "day", "left_semi").select(
         "day", "account", total(F.col("_net")).alias("owed")
     )
-
-
-def as_of_day(as_of: dt.datetime) -> dt.date:
-    return as_of.date()

@@ -40,7 +40,7 @@ class IntakeTargets:
 
 def ingest_exports(spark: SparkSession, export_paths: list[str], target: str) -> DataFrame:
     """Normalise the sheet exports and store the ledger all reports read,
-    partitioned by booking date; returns the stored rows."""
+    partitioned by booking month; returns the stored rows."""
     ledger = normalize.ledger_from_exports(spark, export_paths)
     write_normalised(ledger, target)
     return read_normalised(spark, target).select(*LEDGER_SCHEMA.fieldNames())
@@ -86,7 +86,7 @@ def bank_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     alerts = bookings.bank_alerts(bookings.accepted(validated))
     outbox = AppendOnlyTable(fs.workspace(spark, "alert-outbox"))
     outbox.append(alerts)
-    return outbox.read(spark).select("seq", "title", "message", "tag") if outbox.batches(spark) else alerts
+    return outbox.read(spark).select("seq", "title", "message", "tag")
 
 
 def _store_with_batch(spark: SparkSession, source_dir: str) -> LedgerStore:

@@ -41,7 +41,7 @@ def read_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_payee(spark: SparkSession, source_dir: str) -> tuple[str, str]:
     """The payee's (owner, iban). The table must hold exactly one row; it is a
-    job parameter stored as data, so reading it to the driver is bounded."""
+    job parameter stored as data, so reading it to the Spark driver is bounded."""
     rows = read_table(spark, source_dir, PAYEE).select("owner", "iban").limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"payee table must hold exactly one row, found {len(rows)}")

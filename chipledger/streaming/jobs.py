@@ -32,8 +32,6 @@ from ..schema import REQUEST_SCHEMA, STORED_SCHEMA
 from ..sources import fs
 from ..sources.store import AppendOnlyTable
 
-BATCH_ORDER = "_changelog_batch"
-
 
 def _reader(spark: SparkSession, schema, source: str, fmt: str, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(schema).format(fmt)
