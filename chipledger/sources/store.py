@@ -1,10 +1,11 @@
 """Append-only tables on shared storage.
 
 Each append writes one new ``batch=<id>`` folder with Spark's committing file
-writer; files already stored are never rewritten or removed. A batch is
-visible once its ``_SUCCESS`` marker exists, so a failed write leaves nothing
-half-visible, and :meth:`AppendOnlyTable.append_once` makes a retried batch
-(for example a replayed streaming micro-batch) land exactly once.
+writer; nothing stored is ever rewritten or removed. A batch is visible once
+its ``_SUCCESS`` marker exists, so a failed write leaves nothing visible, and
+:meth:`AppendOnlyTable.append_once` makes a retried batch (for example a
+replayed streaming micro-batch) land exactly once: each attempt writes its own
+folder, and an attempt is skipped when an earlier one already committed.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ class AppendOnlyTable:
         return f"{self.root}/{BATCH_COLUMN}={batch_id}"
 
     def committed(self, spark: SparkSession, batch_id: str) -> bool:
-        return fs.exists(spark, f"{self.batch_path(batch_id)}/_SUCCESS")
+        """Whether some attempt of ``batch_id`` has committed."""
+        return bool(fs.matching(spark, f"{self.batch_path(batch_id)}~*/_SUCCESS"))
 
     def _prepare(self, df: DataFrame) -> DataFrame:
         return df
@@ -50,13 +52,15 @@ class AppendOnlyTable:
         return batch_id
 
     def append_once(self, df: DataFrame, batch_id: str) -> bool:
-        """Store ``df`` under a caller-chosen id unless that batch is already
-        committed. A folder left by a failed attempt of the *same* batch is
-        replaced; other batches are never touched. Returns True when written."""
+        """Store ``df`` under a caller-chosen id unless an attempt of that batch
+        has already committed. Each attempt writes a new folder
+        ``batch=<id>~<attempt>``; a failed attempt leaves an uncommitted folder
+        that readers ignore. Returns True when written."""
         spark = df.sparkSession
         if self.committed(spark, batch_id):
             return False
-        self._prepare(df).write.mode("overwrite").parquet(self.batch_path(batch_id))
+        attempt = uuid.uuid4().hex[:8]
+        self._prepare(df).write.mode("errorifexists").parquet(f"{self.batch_path(batch_id)}~{attempt}")
         return True
 
     def batches(self, spark: SparkSession) -> list[str]:

@@ -109,3 +109,16 @@ def test_balance_stream_restarts(spark, scratch):
     _land(landing, "b.parquet", edge.ROWS[7:])
     streams.await_completion(streams.bank_balance_stream(spark, landing, changelog, f"{scratch}/cp"))
     assert changelog.current(spark, [], ["balance"]).first().balance == Decimal("212.26")
+
+
+def test_failed_attempt_is_ignored_and_retry_lands_once(spark, scratch):
+    table = AppendOnlyTable(f"{scratch}/t")
+    df = spark.createDataFrame([(1, "x")], "k long, v string")
+    # A crashed attempt: data files written, commit marker missing.
+    crashed = f"{table.batch_path('m000000000007')}~crashed"
+    df.write.parquet(crashed)
+    os.remove(os.path.join(crashed, "_SUCCESS"))
+    assert table.read(spark) is None
+    assert table.append_once(df, "m000000000007") is True
+    assert table.append_once(df, "m000000000007") is False
+    assert table.read(spark).count() == 1
