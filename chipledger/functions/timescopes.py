@@ -54,7 +54,9 @@ def ntz_literal(instant: dt.datetime) -> Column:
 
 
 def ts_between(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
-    """``start <= ts < end``; null ts is out."""
+    """``start <= ts < end``; null ts is out (the predicate is null, which a
+    filter treats as false). Kept as plain comparisons so Parquet can skip row
+    groups by their ``ts`` statistics."""
     return (ts >= ntz_literal(start)) & (ts < ntz_literal(end))
 
 
@@ -74,7 +76,7 @@ def in_current_session(ts: Column, as_of: dt.datetime, cutoff_hour: int = SESSIO
     dated = ts_between(ts, start, end)
     if as_of.hour >= cutoff_hour:
         return dated | ts.isNull()
-    return F.coalesce(dated, F.lit(False))
+    return dated
 
 
 def month_bounds(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
@@ -85,7 +87,7 @@ def month_bounds(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
 
 def in_month(ts: Column, as_of: dt.datetime) -> Column:
     start, end = month_bounds(as_of)
-    return F.coalesce(ts_between(ts, start, end), F.lit(False))
+    return ts_between(ts, start, end)
 
 
 def date_bounds(start: dt.date, end: dt.date) -> tuple[dt.datetime, dt.datetime]:
@@ -99,7 +101,7 @@ def date_bounds(start: dt.date, end: dt.date) -> tuple[dt.datetime, dt.datetime]
 def in_dates(ts: Column, start: dt.date, end: dt.date) -> Column:
     """Calendar dates from ``start`` to ``end``, both inclusive."""
     first, after = date_bounds(start, end)
-    return F.coalesce(ts_between(ts, first, after), F.lit(False))
+    return ts_between(ts, first, after)
 
 
 def default_range(as_of: dt.datetime, days_back: int = 7) -> tuple[dt.date, dt.date]:

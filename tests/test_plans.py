@@ -54,3 +54,24 @@ def test_roster_is_a_semi_join(spark, folder):
 def test_leaderboard_is_a_distributed_top_k(spark, folder):
     plan = _plan(reports.leaderboard(spark, folder))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_scopes_prune_the_normalised_store(spark, scratch):
+    import datetime as dt
+
+    from chipledger.operators import filters, normalize
+    from chipledger.sources.store import read_normalised, write_normalised
+
+    from . import edge
+
+    store = f"{scratch}/normalised"
+    write_normalised(normalize.with_note(normalize.normalise(edge.export(spark))), store)
+    stored = read_normalised(spark, store)
+    scoped = filters.current_session(stored, edge.AS_OF)
+    plan = _plan(scoped)
+    assert "PartitionFilters: [isnotnull(book_month" in plan
+    assert "2024-03-01" in plan.split("PartitionFilters:")[1].split("\n")[0]
+    assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
+    assert sorted(r.seq for r in scoped.collect()) == [7, 9, 10, 11, 12, 13, 14]
+    month = filters.current_month(stored, dt.datetime(2024, 2, 10))
+    assert sorted(r.seq for r in month.collect()) == [1, 2, 3, 4, 5]
