@@ -127,3 +127,16 @@ def debt_summary(debtor_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("debtors"),
         total(F.coalesce(F.sum("owed"), F.lit(0))).alias("total_owed"),
     )
+
+
+def player_activity(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Attendance per player and calendar month: bookings, distinct sessions
+    played, money brought in and taken out. Dated player bookings only."""
+    dated = filters.player_entries(ledger).where(F.col("ts").isNotNull() & F.col("account").isNotNull())
+    sessions = with_session_date(dated, as_of)
+    return sessions.groupBy(F.trunc(F.col("ts").cast("date"), "month").alias("month"), "account").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.countDistinct("session_date").alias("sessions"),
+        total(F.coalesce(F.sum(F.when(F.col("net") > 0, F.col("net"))), F.lit(0))).alias("deposited"),
+        total(F.coalesce(-F.sum(F.when(F.col("net") < 0, F.col("net"))), F.lit(0))).alias("paid_out"),
+    )

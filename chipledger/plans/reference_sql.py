@@ -262,6 +262,14 @@ FROM (VALUES ('Hai'), ('Sponsor'), ('Moon'), ('Tilt')) AS b(badge)
 LEFT JOIN (SELECT * FROM badged WHERE account IN (SELECT account FROM roster)) p
   ON list_contains(string_split(p.badges, ' '), b.badge)
 GROUP BY b.badge""",
+    "player_activity": """
+SELECT CAST(date_trunc('month', ts) AS DATE) AS month, account, count(*) AS bookings,
+       count(DISTINCT session_date) AS sessions,
+       CAST(coalesce(sum(CASE WHEN net > 0 THEN net END), 0) AS DECIMAL(28,2)) AS deposited,
+       CAST(coalesce(-sum(CASE WHEN net < 0 THEN net END), 0) AS DECIMAL(28,2)) AS paid_out
+FROM sessions
+WHERE ts IS NOT NULL AND account IS NOT NULL AND NOT coalesce(lower(action) LIKE '%bank%', false)
+GROUP BY 1, 2""",
     "session_bank_result": """
 SELECT session_date, CAST(sum(net) AS DECIMAL(28,2)) AS net FROM sessions GROUP BY session_date""",
     "settlement_totals": "SELECT account, profit FROM settlement",

@@ -163,6 +163,10 @@ def player_profile_one(spark: SparkSession, source_dir: str, name: str | None =
     return aggregates.player_profile(load_ledger(spark, source_dir), chosen, _as_of(as_of))
 
 
+def player_activity(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return aggregates.player_activity(load_ledger(spark, source_dir), _as_of(as_of))
+
+
 def badge_counts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     return aggregates.badge_counts(player_profiles(spark, source_dir, as_of))
 

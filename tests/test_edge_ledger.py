@@ -189,3 +189,14 @@ def test_scope_never_changes_a_balance(ledger, scope):
     assert scoped
     assert all(everything[r.seq] == r.balance for r in scoped)
     assert [r.position for r in sorted(scoped, key=lambda r: r.position)] == list(range(1, len(scoped) + 1))
+
+
+def test_player_activity(ledger):
+    got = {(r.month, r.account): (r.bookings, r.sessions, r.deposited, r.paid_out)
+           for r in aggregates.player_activity(ledger, edge.AS_OF).collect()}
+    march = dt.date(2024, 3, 1)
+    february = dt.date(2024, 2, 1)
+    assert got[(february, "Ann")] == (2, 1, Decimal("50.00"), Decimal("170.25"))
+    assert got[(march, "Ann")] == (2, 1, Decimal("45.00"), Decimal("20.00"))
+    assert got[(march, "Bob")] == (2, 1, Decimal("5.00"), Decimal("0.00"))
+    assert (march, "Snacks") not in got and (march, None) not in got
