@@ -111,9 +111,9 @@ def append_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return normalize.with_note(normalize.normalise(stored))
 
 
-def settlement_run(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def settlement_run(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
     """Debtors with encoded payment requests, written to a payment outbox."""
-    links = settlement.payment_links(reports.payment_requests(spark, source_dir, as_of))
+    links = settlement.payment_links(reports.payment_requests(spark, source_dir, as_of, ledger=ledger))
     outbox = AppendOnlyTable(fs.workspace(spark, "payment-outbox"))
     outbox.append(links.select("account", "owed", "payload", "link"))
     stored = outbox.read(spark)

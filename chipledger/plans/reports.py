@@ -24,6 +24,12 @@ def load_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return normalize.ledger_from_exports(spark, tables.export_paths(source_dir))
 
 
+def _ledger(spark: SparkSession, source_dir: str, ledger: DataFrame | None) -> DataFrame:
+    """The ledger a report reads: the one passed in (for example the stored
+    normalised ledger, which prunes by month), else the exports parsed now."""
+    return ledger if ledger is not None else load_ledger(spark, source_dir)
+
+
 def _as_of(as_of) -> dt.datetime:
     return as_datetime(as_of if as_of is not None else params.AS_OF)
 
@@ -41,241 +47,241 @@ def rename_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def parse_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_ledger(spark, source_dir).select("seq", "amount", "amount_ok")
+def parse_amounts(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return _ledger(spark, source_dir, ledger).select("seq", "amount", "amount_ok")
 
 
-def parse_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_ledger(spark, source_dir).select("seq", "ts", "ts_ok")
+def parse_timestamps(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return _ledger(spark, source_dir, ledger).select("seq", "ts", "ts_ok")
 
 
-def signed_net(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rows.signed_net(load_ledger(spark, source_dir))
+def signed_net(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return rows.signed_net(_ledger(spark, source_dir, ledger))
 
 
-def session_dates(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return rows.session_dates(load_ledger(spark, source_dir), _as_of(as_of))
+def session_dates(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return rows.session_dates(_ledger(spark, source_dir, ledger), _as_of(as_of))
 
 
-def player_profit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rows.player_profit(load_ledger(spark, source_dir))
+def player_profit(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return rows.player_profit(_ledger(spark, source_dir, ledger))
 
 
-def classify_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rows.classify_entries(load_ledger(spark, source_dir))
+def classify_entries(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return rows.classify_entries(_ledger(spark, source_dir, ledger))
 
 
-def flagged_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rows.flagged_rows(load_ledger(spark, source_dir))
+def flagged_rows(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return rows.flagged_rows(_ledger(spark, source_dir, ledger))
 
 
-def name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.name_variants(load_ledger(spark, source_dir))
+def name_variants(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return quality.name_variants(_ledger(spark, source_dir, ledger))
 
 
-def double_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.double_entries(load_ledger(spark, source_dir))
+def double_entries(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return quality.double_entries(_ledger(spark, source_dir, ledger))
 
 
 # --- filters ---------------------------------------------------------------
 
 
-def player_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return filters.player_entries(load_ledger(spark, source_dir)).select("seq", "account", "action", "net")
+def player_entries(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return filters.player_entries(_ledger(spark, source_dir, ledger)).select("seq", "account", "action", "net")
 
 
-def current_session(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return rows.scoped_rows(filters.current_session(load_ledger(spark, source_dir), _as_of(as_of)))
+def current_session(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return rows.scoped_rows(filters.current_session(_ledger(spark, source_dir, ledger), _as_of(as_of)))
 
 
-def current_month(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return rows.scoped_rows(filters.current_month(load_ledger(spark, source_dir), _as_of(as_of)))
+def current_month(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return rows.scoped_rows(filters.current_month(_ledger(spark, source_dir, ledger), _as_of(as_of)))
 
 
-def date_range(spark: SparkSession, source_dir: str, as_of=None, start=None, end=None) -> DataFrame:
-    ledger = load_ledger(spark, source_dir)
+def date_range(spark: SparkSession, source_dir: str, as_of=None, start=None, end=None, ledger: DataFrame | None = None) -> DataFrame:
+    ledger = _ledger(spark, source_dir, ledger)
     first = as_date(start) if start is not None else None
     last = as_date(end) if end is not None else None
     return rows.scoped_rows(filters.date_range(ledger, _as_of(as_of), first, last))
 
 
-def single_day(spark: SparkSession, source_dir: str, day=None) -> DataFrame:
+def single_day(spark: SparkSession, source_dir: str, day=None, ledger: DataFrame | None = None) -> DataFrame:
     chosen = as_date(day) if day is not None else params.AUDIT_DAY
-    return rows.scoped_rows(filters.single_day(load_ledger(spark, source_dir), chosen))
+    return rows.scoped_rows(filters.single_day(_ledger(spark, source_dir, ledger), chosen))
 
 
-def apply_scope(spark: SparkSession, source_dir: str, scope: str | None = "all", as_of=None) -> DataFrame:
-    return rows.scoped_rows(filters.apply_scope(load_ledger(spark, source_dir), scope, _as_of(as_of)))
+def apply_scope(spark: SparkSession, source_dir: str, scope: str | None = "all", as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return rows.scoped_rows(filters.apply_scope(_ledger(spark, source_dir, ledger), scope, _as_of(as_of)))
 
 
-def for_account(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+def for_account(spark: SparkSession, source_dir: str, name: str | None = None, ledger: DataFrame | None = None) -> DataFrame:
     chosen = name if name is not None else params.FEATURED_ACCOUNT
-    return rows.scoped_rows(filters.for_account(load_ledger(spark, source_dir), chosen))
+    return rows.scoped_rows(filters.for_account(_ledger(spark, source_dir, ledger), chosen))
 
 
-def settlement_window(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return rows.scoped_rows(filters.settlement_window(load_ledger(spark, source_dir), _as_of(as_of)))
+def settlement_window(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return rows.scoped_rows(filters.settlement_window(_ledger(spark, source_dir, ledger), _as_of(as_of)))
 
 
-def roster_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    ledger = load_ledger(spark, source_dir)
+def roster_entries(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    ledger = _ledger(spark, source_dir, ledger)
     return rows.scoped_rows(filters.roster_entries(ledger, tables.read_roster(spark, source_dir)))
 
 
 # --- aggregations ----------------------------------------------------------
 
 
-def bank_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return aggregates.bank_balance(load_ledger(spark, source_dir))
+def bank_balance(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return aggregates.bank_balance(_ledger(spark, source_dir, ledger))
 
 
-def profit_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
-    return aggregates.profit_by_account(load_ledger(spark, source_dir))
+def profit_by_account(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return aggregates.profit_by_account(_ledger(spark, source_dir, ledger))
 
 
-def gain_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ranking.gain_flags(aggregates.profit_by_account(load_ledger(spark, source_dir)))
+def gain_flags(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return ranking.gain_flags(aggregates.profit_by_account(_ledger(spark, source_dir, ledger)))
 
 
-def lifetime_profit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return aggregates.lifetime_profit(load_ledger(spark, source_dir))
+def lifetime_profit(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return aggregates.lifetime_profit(_ledger(spark, source_dir, ledger))
 
 
-def session_profit(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return aggregates.session_profit(load_ledger(spark, source_dir), _as_of(as_of))
+def session_profit(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return aggregates.session_profit(_ledger(spark, source_dir, ledger), _as_of(as_of))
 
 
-def session_extremes(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return aggregates.session_extremes(aggregates.session_profit(load_ledger(spark, source_dir), _as_of(as_of)))
+def session_extremes(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return aggregates.session_extremes(aggregates.session_profit(_ledger(spark, source_dir, ledger), _as_of(as_of)))
 
 
-def account_badges(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return aggregates.account_badges(load_ledger(spark, source_dir), _as_of(as_of))
+def account_badges(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return aggregates.account_badges(_ledger(spark, source_dir, ledger), _as_of(as_of))
 
 
-def player_profiles(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    ledger = load_ledger(spark, source_dir)
+def player_profiles(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    ledger = _ledger(spark, source_dir, ledger)
     return aggregates.player_profiles(ledger, tables.read_roster(spark, source_dir), _as_of(as_of))
 
 
-def player_profile_one(spark: SparkSession, source_dir: str, name: str | None = None, as_of=None) -> DataFrame:
+def player_profile_one(spark: SparkSession, source_dir: str, name: str | None = None, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
     chosen = name if name is not None else params.FEATURED_ACCOUNT
-    return aggregates.player_profile(load_ledger(spark, source_dir), chosen, _as_of(as_of))
+    return aggregates.player_profile(_ledger(spark, source_dir, ledger), chosen, _as_of(as_of))
 
 
-def player_activity(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return aggregates.player_activity(load_ledger(spark, source_dir), _as_of(as_of))
+def player_activity(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return aggregates.player_activity(_ledger(spark, source_dir, ledger), _as_of(as_of))
 
 
-def badge_counts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return aggregates.badge_counts(player_profiles(spark, source_dir, as_of))
+def badge_counts(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return aggregates.badge_counts(player_profiles(spark, source_dir, as_of, ledger=ledger))
 
 
-def session_bank_result(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return aggregates.session_bank_result(load_ledger(spark, source_dir), _as_of(as_of))
+def session_bank_result(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return aggregates.session_bank_result(_ledger(spark, source_dir, ledger), _as_of(as_of))
 
 
-def settlement_totals(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    ledger = load_ledger(spark, source_dir)
+def settlement_totals(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    ledger = _ledger(spark, source_dir, ledger)
     return aggregates.settlement_totals(ledger, tables.read_roster(spark, source_dir), _as_of(as_of))
 
 
-def debtors(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return aggregates.debtors(settlement_totals(spark, source_dir, as_of))
+def debtors(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return aggregates.debtors(settlement_totals(spark, source_dir, as_of, ledger=ledger))
 
 
-def debt_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return aggregates.debt_summary(debtors(spark, source_dir, as_of))
+def debt_summary(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return aggregates.debt_summary(debtors(spark, source_dir, as_of, ledger=ledger))
 
 
 # --- rankings and feeds ----------------------------------------------------
 
 
-def leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ranking.leaderboard(load_ledger(spark, source_dir), params.LEADERBOARD_PLACES)
+def leaderboard(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return ranking.leaderboard(_ledger(spark, source_dir, ledger), params.LEADERBOARD_PLACES)
 
 
-def profit_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ranking.rank_profits(aggregates.profit_by_account(load_ledger(spark, source_dir)))
+def profit_ranks(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return ranking.rank_profits(aggregates.profit_by_account(_ledger(spark, source_dir, ledger)))
 
 
-def ranking_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ranking.profit_ranking(load_ledger(spark, source_dir), "all", _as_of(None))
+def ranking_all(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return ranking.profit_ranking(_ledger(spark, source_dir, ledger), "all", _as_of(None))
 
 
-def ranking_current_session(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return ranking.profit_ranking(load_ledger(spark, source_dir), "session", _as_of(as_of))
+def ranking_current_session(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return ranking.profit_ranking(_ledger(spark, source_dir, ledger), "session", _as_of(as_of))
 
 
-def ranking_current_month(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return ranking.profit_ranking(load_ledger(spark, source_dir), "month", _as_of(as_of))
+def ranking_current_month(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return ranking.profit_ranking(_ledger(spark, source_dir, ledger), "month", _as_of(as_of))
 
 
-def ranking_date_range(spark: SparkSession, source_dir: str, as_of=None, start=None, end=None) -> DataFrame:
+def ranking_date_range(spark: SparkSession, source_dir: str, as_of=None, start=None, end=None, ledger: DataFrame | None = None) -> DataFrame:
     first = as_date(start) if start is not None else None
     last = as_date(end) if end is not None else None
-    return ranking.profit_ranking(load_ledger(spark, source_dir), "range", _as_of(as_of), first, last)
+    return ranking.profit_ranking(_ledger(spark, source_dir, ledger), "range", _as_of(as_of), first, last)
 
 
-def ranking_single_day(spark: SparkSession, source_dir: str, day=None) -> DataFrame:
+def ranking_single_day(spark: SparkSession, source_dir: str, day=None, ledger: DataFrame | None = None) -> DataFrame:
     chosen = as_date(day) if day is not None else params.AUDIT_DAY
     noon = dt.datetime(chosen.year, chosen.month, chosen.day, 12)
-    return ranking.profit_ranking(load_ledger(spark, source_dir), "range", noon, chosen, chosen)
+    return ranking.profit_ranking(_ledger(spark, source_dir, ledger), "range", noon, chosen, chosen)
 
 
-def monthly_profit_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ranking.monthly_ranking(load_ledger(spark, source_dir))
+def monthly_profit_by_account(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return ranking.monthly_ranking(_ledger(spark, source_dir, ledger))
 
 
-def newest_first(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ranking.newest_first(load_ledger(spark, source_dir))
+def newest_first(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return ranking.newest_first(_ledger(spark, source_dir, ledger))
 
 
-def recent_entries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ranking.recent_entries(load_ledger(spark, source_dir), params.FEED_LENGTH)
+def recent_entries(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return ranking.recent_entries(_ledger(spark, source_dir, ledger), params.FEED_LENGTH)
 
 
 # --- running balance -------------------------------------------------------
 
 
-def running_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return timeline.running_balance(load_ledger(spark, source_dir))
+def running_balance(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return timeline.running_balance(_ledger(spark, source_dir, ledger))
 
 
-def balance_timeline_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    return timeline.balance_timeline(load_ledger(spark, source_dir), "all", _as_of(None))
+def balance_timeline_all(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return timeline.balance_timeline(_ledger(spark, source_dir, ledger), "all", _as_of(None))
 
 
-def balance_timeline_session(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return timeline.balance_timeline(load_ledger(spark, source_dir), "session", _as_of(as_of))
+def balance_timeline_session(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return timeline.balance_timeline(_ledger(spark, source_dir, ledger), "session", _as_of(as_of))
 
 
-def balance_range(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return timeline.balance_range(balance_timeline_session(spark, source_dir, as_of))
+def balance_range(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return timeline.balance_range(balance_timeline_session(spark, source_dir, as_of, ledger=ledger))
 
 
-def balance_range_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    return timeline.balance_range_all(load_ledger(spark, source_dir))
+def balance_range_all(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    return timeline.balance_range_all(_ledger(spark, source_dir, ledger))
 
 
-def session_closing_balance(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return timeline.session_closing_balance(load_ledger(spark, source_dir), _as_of(as_of))
+def session_closing_balance(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return timeline.session_closing_balance(_ledger(spark, source_dir, ledger), _as_of(as_of))
 
 
 # --- settlement ------------------------------------------------------------
 
 
-def payment_requests(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def payment_requests(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
     owner, iban = tables.read_payee(spark, source_dir)
-    return settlement.payment_requests(debtors(spark, source_dir, as_of), owner, iban)
+    return settlement.payment_requests(debtors(spark, source_dir, as_of, ledger=ledger), owner, iban)
 
 
-def payment_links(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return settlement.payment_links(payment_requests(spark, source_dir, as_of)).select("account", "payload", "link")
+def payment_links(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    return settlement.payment_links(payment_requests(spark, source_dir, as_of, ledger=ledger)).select("account", "payload", "link")
 
 
-def settlement_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    ledger = load_ledger(spark, source_dir)
+def settlement_by_day(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    ledger = _ledger(spark, source_dir, ledger)
     return settlement.settlement_by_day(ledger, tables.read_roster(spark, source_dir))
 
 

@@ -75,3 +75,18 @@ def test_scopes_prune_the_normalised_store(spark, scratch):
     assert sorted(r.seq for r in scoped.collect()) == [7, 9, 10, 11, 12, 13, 14]
     month = filters.current_month(stored, dt.datetime(2024, 2, 10))
     assert sorted(r.seq for r in month.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_reports_read_a_stored_ledger(spark, folder, scratch):
+    from chipledger.plans import jobs
+    from chipledger.sources.store import read_normalised
+
+    stored = jobs.ingest_exports(spark, [f"{folder}/ledger_rows.parquet", f"{folder}/legacy_rows.parquet"], f"{scratch}/store")
+    assert stored.count() == reports.load_ledger(spark, folder).count()
+    store = read_normalised(spark, f"{scratch}/store")
+    for name in ("ranking_current_session", "debtors", "balance_timeline_session", "player_profiles"):
+        from_store = getattr(reports, name)(spark, folder, ledger=store)
+        from_exports = getattr(reports, name)(spark, folder)
+        assert sorted(map(tuple, from_store.collect())) == sorted(map(tuple, from_exports.collect())), name
+    plan = _plan(reports.current_session(spark, folder, ledger=store))
+    assert "PartitionFilters: [isnotnull(book_month" in plan
