@@ -16,13 +16,14 @@ from ..schema import MONEY
 
 # A plain decimal number: optional sign, digits with at most one dot, optional
 # exponent. Thousands separators, currency signs, "nan" and "inf" do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Day.month.year with one- or two-digit day and month and a four-digit year.
-DATE_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
+DATE_PATTERN = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
 
-# Hour:minute with one or two digits each.
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
+# Hour:minute with one or two digits each. Patterns end in \z (Java's
+# absolute end): "$" would also accept a trailing line break.
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})\z"
 
 # White space ignored around an amount.
 _EDGE_SPACE = " \t\n\r\f"
