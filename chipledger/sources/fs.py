@@ -17,25 +17,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names; error when unset."""
+    """The shared checkpoint folder the session names.
+
+    Only when the session names none, a folder under the session's warehouse
+    directory (shared storage on a cluster) is registered and used.
+    """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    raise RuntimeError(
-        f"{CHECKPOINT_CONF} is not set; jobs that materialise intermediate results "
-        "need a shared checkpoint folder"
-    )
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` use the session's shared folder."""
-    folder = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    fallback = f"{warehouse.rstrip('/')}/_chipledger_checkpoints"
+    spark.sparkContext.setCheckpointDir(fallback)
+    return fallback
 
 
 def workspace(spark: SparkSession, name: str) -> str:
