@@ -10,12 +10,17 @@ from pyspark.sql import types as T
 from ..functions.money import profit_of
 
 
-@F.pandas_udf(T.StringType())
-def name_key(names: pd.Series) -> pd.Series:
+def name_key_udf():
     """Comparison key of a typed name: Unicode NFC form, surrounding spaces
     removed, lower case. Spark has no Unicode normalisation, so this small
-    vectorised helper runs on the distinct names only."""
-    return names.str.normalize("NFC").str.strip(" ").str.lower()
+    vectorised helper runs on the distinct names only. Built by a factory so
+    it ships to Python workers by value."""
+
+    @F.pandas_udf(T.StringType())
+    def name_key(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC").str.strip(" ").str.lower()
+
+    return name_key
 
 
 def name_variants(ledger: DataFrame) -> DataFrame:
@@ -29,7 +34,7 @@ def name_variants(ledger: DataFrame) -> DataFrame:
     per_name = ledger.where(F.col("account").isNotNull()).groupBy("account").agg(
         F.count(F.lit(1)).alias("bookings"), profit_of(F.sum("net")).alias("profit")
     )
-    keyed = per_name.withColumn("name_key", name_key(F.col("account")))
+    keyed = per_name.withColumn("name_key", name_key_udf()(F.col("account")))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("name_key"))
     return (
         keyed.withColumn("spellings", spellings)
