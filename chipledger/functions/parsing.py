@@ -59,12 +59,33 @@ def number_text(column: Column, data_type: T.DataType) -> Column:
     """Sheet text of an amount cell.
 
     Text stays unchanged. A floating-point number is written as its shortest
-    round-trip decimal form with at least one fractional digit (``50.0``), which
-    is what Spark's cast to string produces for doubles.
+    round-trip decimal text: plain with at least one fractional digit
+    (``50.0``, ``0.00015``, ``10000000.0``) for decimal exponents from -4 to
+    15, else in scientific form (``1e-05``, ``1.5e+16``); ``nan``, ``inf``.
+    Spark's cast gives the same digits but switches to its ``1.0E7`` form
+    outside 1e-3 to 1e7, so that form is rewritten.
     """
     if isinstance(data_type, T.StringType):
         return column
-    return column.cast("string")
+    if not isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return column.cast("string")
+    java = column.cast("double").cast("string")
+    mantissa = F.substring_index(java, "E", 1)
+    exponent = F.substring_index(java, "E", -1).try_cast("int")
+    plain = F.regexp_replace(
+        F.regexp_replace(column.cast("double").try_cast("decimal(38,20)").cast("string"), "0+$", ""), r"\.$", ".0"
+    )
+    scientific = F.concat(
+        F.regexp_replace(mantissa, r"\.0$", ""), F.lit("e"), F.format_string("%+03d", exponent)
+    )
+    return (
+        F.when(java == "NaN", F.lit("nan"))
+        .when(java == "Infinity", F.lit("inf"))
+        .when(java == "-Infinity", F.lit("-inf"))
+        .when(~java.contains("E"), java)
+        .when((exponent >= -4) & (exponent < 16), plain)
+        .otherwise(scientific)
+    )
 
 
 def _fields(text: Column, separator: str, count: int) -> list[Column]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timescopes import as_datetime
 from ..schema import LEDGER_SCHEMA, TOTAL
 from ..sources import fs, tables
 from ..sources.store import AppendOnlyTable
@@ -36,7 +37,7 @@ def session_profit_stream(spark: SparkSession, source_dir: str, as_of=None) -> D
         tables.table_path(source_dir, tables.CURRENT_EXPORT),
         changelog,
         f"{root}/checkpoint",
-        as_of or params.AS_OF,
+        as_datetime(as_of if as_of is not None else params.AS_OF),
     )
     streams.await_completion(query)
     current = changelog.current(spark, ["account", "session_date"], ["profit"])

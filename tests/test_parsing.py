@@ -53,3 +53,16 @@ def test_timestamps(spark, date_text, time_text, ts, ok):
     row = df.select(parsed.alias("ts"), flag.alias("ok")).first()
     assert row.ts == (None if ts is None else dt.datetime.fromisoformat(ts))
     assert row.ok is ok
+
+
+def test_double_amount_text_matches_shortest_repr(spark):
+    from pyspark.sql import types as T
+
+    from chipledger.functions.parsing import number_text
+
+    values = [50.0, 20.000000000004, 33.333333, -3365.77, 0.0, -0.0, 1e7, 12345678.5, 9999999999999998.0,
+              1e16, 1.5e16, 0.001, 0.00015, 0.0001, 1e-05, 1.25e-07, 123456789012.25, float("nan"),
+              float("inf"), float("-inf")]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = {r.i: r.t for r in df.select("i", number_text(F.col("v"), T.DoubleType()).alias("t")).collect()}
+    assert got == {i: repr(v) for i, v in enumerate(values)}
