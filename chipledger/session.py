@@ -1,7 +1,11 @@
 """Session settings the library relies on.
 
 Ledger times are naive wall-clock values (``TIMESTAMP_NTZ``); the session time
-zone must be UTC so that no implicit conversion shifts them.
+zone is set to UTC so that no implicit conversion could shift them. Adaptive
+execution coalesces small shuffles and splits skewed join partitions.
+Streaming aggregates keep their state (one entry per account and session) in
+RocksDB on local disk, checkpointed with the query, rather than on the JVM
+heap.
 """
 
 from __future__ import annotations
@@ -13,6 +17,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
