@@ -91,10 +91,13 @@ def _local_scan(group: Sequence[str], with_value: bool):
             ]
             names = list(batch.schema.names) + [_PID, _IDX]
             if with_value:
-                values = batch.column(_CENTS).to_numpy(zero_copy_only=False)
-                exact = len(values) == 0 or (
-                    int(np.abs(values).max()) * n + abs(carry_run) < _SAFE_CENTS
-                )
+                cents_column = batch.column(_CENTS)
+                if pa.types.is_decimal(cents_column.type):
+                    values = np.array([int(x) for x in cents_column.to_pylist()], dtype=object)
+                    exact = False
+                else:
+                    values = cents_column.to_numpy(zero_copy_only=False)
+                    exact = int(np.abs(values).max()) * n + abs(carry_run) < _SAFE_CENTS
                 if exact:
                     c = np.cumsum(values.astype(np.int64))
                     zero = np.int64(0)
@@ -131,8 +134,10 @@ def ordered_scan(
     Equivalent to ``row_number() OVER (PARTITION BY group ORDER BY order)`` and
     ``sum(value) OVER (… ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)``,
     without funnelling a group (or the whole table) through one task.
-    ``value`` must be a cents-scale money column (``DECIMAL(p,2)``, p <= 18);
-    the running sum is returned as ``DECIMAL(28,2)``.
+    ``value`` must be a cents-scale money column (``DECIMAL(p,2)``); the
+    running sum is returned as ``DECIMAL(28,2)``. Amounts of up to 18 digits
+    are summed as 64-bit integers (exact, with an overflow guard), wider sums
+    as Python integers.
 
     When a count shows the input has at most ``single_task_rows`` rows (for
     example one row per account), the plain window is used instead: its single
@@ -143,9 +148,11 @@ def ordered_scan(
     prepared = df
     if value is not None:
         vtype = df.schema[value].dataType
-        if not (isinstance(vtype, T.DecimalType) and vtype.scale == 2 and vtype.precision <= 18):
+        if not (isinstance(vtype, T.DecimalType) and vtype.scale == 2):
             raise TypeError(f"running sums need a DECIMAL(p,2) money column, got {vtype}")
-        prepared = df.withColumn(_CENTS, F.coalesce((F.col(value) * 100).cast("long"), F.lit(0).cast("long")))
+        cents_type = "long" if vtype.precision <= 18 else "decimal(38,0)"
+        cents = (F.col(value) * 100).cast(cents_type)
+        prepared = df.withColumn(_CENTS, F.coalesce(cents, F.lit(0).cast(cents_type)))
     # The sort samples its input for range bounds and then reads it again to
     # shuffle; keeping the narrow input avoids computing it twice.
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)

@@ -189,17 +189,14 @@ def session_closing_balance(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
 
     Sessions are consecutive ``ts`` ranges and undated rows sort last, so the
     balance after a session's last booking is the running total of session
-    sums. The per-session table has one row per calendar day of play, so the
-    final running sum runs over a table bounded by the calendar, not by the
-    number of bookings.
+    sums: one aggregation to a row per session, then the scan over that
+    (small) table.
     """
     dated = aggregates.with_session_date(ledger.where(F.col("ts").isNotNull()), as_of)
     per_session = dated.groupBy("session_date").agg(
         F.sum("net").alias("_net"), F.count(F.lit(1)).alias("bookings")
     )
-    upto = Window.orderBy("session_date").rowsBetween(Window.unboundedPreceding, 0)
-    return per_session.select(
-        "session_date",
-        total(F.sum("_net").over(upto)).alias("closing_balance"),
-        F.col("bookings").cast("long").alias("bookings"),
+    scanned = ordered_scan(
+        per_session, [F.col("session_date").asc()], value="_net", position=None, running="closing_balance"
     )
+    return scanned.select("session_date", "closing_balance", F.col("bookings").cast("long").alias("bookings"))

@@ -102,3 +102,17 @@ def test_parallel_scan_splits_a_hot_group(spark, many_partitions):
     hot = got.where(F.col("grp") == "hot")
     assert sorted(r.position for r in hot.collect()) == list(range(1, 4501))
     assert hot.agg(F.max("run")).first()[0] == Decimal("4500.00")
+
+
+def test_scan_of_wide_sums(spark, many_partitions):
+    """Sums wider than 18 digits are carried exactly."""
+    big = Decimal("12345678901234567890.12")
+    rows = [(i, big if i % 2 else -big / 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "seq long, v decimal(28,2)").repartition(5)
+    for bound in (0, 100_000):
+        got = ordered_scan(df, [F.col("seq").asc()], value="v", running="run", single_task_rows=bound)
+        run, want = {}, Decimal(0)
+        for seq, v in rows:
+            want += v
+            run[seq] = want
+        assert {r.seq: r.run for r in got.collect()} == run
