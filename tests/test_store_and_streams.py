@@ -122,3 +122,53 @@ def test_failed_attempt_is_ignored_and_retry_lands_once(spark, scratch):
     assert table.append_once(df, "m000000000007") is True
     assert table.append_once(df, "m000000000007") is False
     assert table.read(spark).count() == 1
+
+
+REQUESTS = pa.schema(
+    [("seq", pa.int64()), ("account", pa.string()), ("action", pa.string()),
+     ("amount", pa.decimal128(18, 2)), ("requested_at", pa.timestamp("us"))]
+)
+
+
+def _land_requests(folder: str, name: str, rows) -> None:
+    os.makedirs(folder, exist_ok=True)
+    cols = list(zip(*rows))
+    table = pa.table([pa.array(list(c), t.type) for c, t in zip(cols, REQUESTS)], schema=REQUESTS)
+    pq.write_table(table, os.path.join(folder, name))
+
+
+def test_intake_and_alert_streams_restart_without_loss_or_repeats(spark, scratch):
+    # Invented booking requests.
+    first = [
+        (1, "Ann", "Bank Einnahme", Decimal("5.00"), dt.datetime(2024, 1, 1, 12, 0)),
+        (2, "", "Einzahlung", Decimal("5.00"), dt.datetime(2024, 1, 1, 12, 0)),
+        (3, "Bob", "Einzahlung", Decimal("7.50"), dt.datetime(2024, 1, 1, 12, 5)),
+    ]
+    second = [
+        (4, "Snacks", "Bank Ausgabe", Decimal("3.10"), dt.datetime(2024, 1, 2, 23, 30)),
+        (4, "Snacks", "Bank Ausgabe", Decimal("3.10"), dt.datetime(2024, 1, 2, 23, 30)),
+    ]
+    landing = f"{scratch}/requests"
+    targets = IntakeTargets.under(f"{scratch}/intake")
+    results = AppendOnlyTable(f"{scratch}/results")
+    outbox = f"{scratch}/outbox"
+
+    def run():
+        streams.await_completion(
+            streams.booking_intake_stream(spark, landing, targets, results, f"{scratch}/cp-intake", max_files_per_trigger=1)
+        )
+        streams.await_completion(streams.bank_alert_stream(spark, landing, outbox, f"{scratch}/cp-alerts"))
+
+    _land_requests(landing, "a.parquet", first)
+    run()
+    _land_requests(landing, "b.parquet", second)
+    run()
+    run()
+    assert results.read(spark).count() == 5
+    assert sorted(r.seq for r in targets.ledger.read(spark).collect()) == [1, 3, 4, 4]
+    assert targets.quarantine.read(spark).count() == 1
+    assert sorted(r.seq for r in targets.alerts.read(spark).collect()) == [1, 4, 4]
+    alerts = spark.read.parquet(outbox)
+    assert sorted((r.seq, r.message) for r in alerts.collect()) == [
+        (1, "Ann: 5.0€"), (4, "Snacks: 3.1€"), (4, "Snacks: 3.1€")
+    ]
