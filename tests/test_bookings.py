@@ -70,3 +70,24 @@ def test_stamped_rows_round_trip(validated):
     assert ledger[1].ts == dt.datetime(2024, 1, 16, 0, 30) and ledger[1].amount == Decimal("10.00")
     assert ledger[3].net == Decimal("-12.50")
     assert all(r.ts_ok and r.amount_ok for r in ledger.values())
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_results_do_not_depend_on_the_session_zone(spark, zone):
+    from chipledger.operators import filters, timeline
+
+    from . import edge
+
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    spark.conf.set(key, zone)
+    try:
+        validated = bookings.validate_bookings(spark.createDataFrame(REQUESTS, SCHEMA))
+        got = {r.seq: (r.Datum, r.Zeit) for r in bookings.build_bookings(bookings.accepted(validated)).collect()}
+        assert got[2] == ("31.03.2024", "03:00") and got[3] == ("27.10.2024", "02:30")
+        ledger = normalize.normalise(edge.export(spark))
+        assert sorted(r.seq for r in filters.current_session(ledger, edge.AS_OF).collect()) == [7, 9, 10, 11, 12, 13, 14]
+        balances = {r.seq: str(r.balance) for r in timeline.running_balance(ledger).collect()}
+        assert balances == {s: e[3] for s, e in edge.EXPECTED.items()}
+    finally:
+        spark.conf.set(key, before)
