@@ -49,6 +49,11 @@ _SAFE_CENTS = 2**62
 # task; the count that proves the bound is taken from the persisted input.
 SINGLE_TASK_ROWS = 100_000
 
+# Rows per range partition of the global sort (a few hundred MB of narrow
+# rows); more rows than the session's shuffle partitions can hold at this
+# size get more range partitions.
+ROWS_PER_SORT_PARTITION = 4_000_000
+
 
 def _local_scan(group: Sequence[str], with_value: bool):
     """Per-partition numbering and running sum over already sorted rows."""
@@ -128,6 +133,7 @@ def ordered_scan(
     position: str | None = "position",
     running: str | None = None,
     single_task_rows: int = SINGLE_TASK_ROWS,
+    rows_per_partition: int = ROWS_PER_SORT_PARTITION,
 ) -> DataFrame:
     """Add ``position`` (1..n) and optionally a running sum of ``value``.
 
@@ -142,7 +148,9 @@ def ordered_scan(
     When a count shows the input has at most ``single_task_rows`` rows (for
     example one row per account), the plain window is used instead: its single
     task is then bounded by that check, and the scan's extra jobs would cost
-    more than they save.
+    more than they save. Otherwise the number of range partitions follows the
+    same count (``rows_per_partition``), so the sort never relies on the
+    session's shuffle-partition setting being large enough.
     """
     group = list(group)
     prepared = df
@@ -156,11 +164,17 @@ def ordered_scan(
     # The sort samples its input for range bounds and then reads it again to
     # shuffle; keeping the narrow input avoids computing it twice.
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    if prepared.count() <= single_task_rows:
+    rows = prepared.count()
+    if rows <= single_task_rows:
         small = materialise(_small_scan(prepared, df.columns, order, group, value, position, running), "scan")
         prepared.unpersist()
         return small
-    sorted_rows = prepared.orderBy(*[F.col(g).asc_nulls_first() for g in group], *order)
+    sort_keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
+    needed = -(-rows // rows_per_partition)
+    if needed > int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        sorted_rows = prepared.repartitionByRange(needed, *sort_keys).sortWithinPartitions(*sort_keys)
+    else:
+        sorted_rows = prepared.orderBy(*sort_keys)
     out_schema = T.StructType(
         prepared.schema.fields
         + [T.StructField(_PID, T.IntegerType()), T.StructField(_IDX, T.LongType())]

@@ -58,15 +58,21 @@ def _brute(rows, grouped: bool):
     return sorted(out, key=lambda x: (x[0], x[4]))
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 100_000])
+@pytest.mark.parametrize("single_task_rows,rows_per_partition", [(0, 4_000_000), (0, 37), (100_000, 4_000_000)])
 @pytest.mark.parametrize("partitions", [1, 7, 23])
 @pytest.mark.parametrize("grouped", [False, True])
-def test_scan_matches_brute_force(spark, many_partitions, partitions, grouped, single_task_rows):
+def test_scan_matches_brute_force(spark, many_partitions, partitions, grouped, single_task_rows, rows_per_partition):
     rows = _rows(partitions, 600)
     df = spark.createDataFrame(rows, SCHEMA).repartition(partitions)
     order = [F.col("ts").asc_nulls_last(), F.col("seq").asc()]
     got = ordered_scan(
-        df, order, group=["grp"] if grouped else (), value="net", running="run", single_task_rows=single_task_rows
+        df,
+        order,
+        group=["grp"] if grouped else (),
+        value="net",
+        running="run",
+        single_task_rows=single_task_rows,
+        rows_per_partition=rows_per_partition,
     )
     got = sorted(((r.seq, r.ts, r.grp, r.net, r.position, r.run) for r in got.collect()), key=lambda x: (x[0], x[4]))
     assert got == _brute(rows, grouped)
@@ -116,3 +122,12 @@ def test_scan_of_wide_sums(spark, many_partitions):
             want += v
             run[seq] = want
         assert {r.seq: r.run for r in got.collect()} == run
+
+
+def test_descending_order_with_many_range_partitions(spark, many_partitions):
+    rows = _rows(5, 400)
+    df = spark.createDataFrame(rows, SCHEMA)
+    order = [F.col("net").desc(), F.col("seq").asc()]
+    got = ordered_scan(df, order, single_task_rows=0, rows_per_partition=25)
+    want = sorted(rows, key=lambda r: (-r[3], r[0]))
+    assert [r.seq for r in got.orderBy("position").collect()] == [r[0] for r in want]
