@@ -47,6 +47,8 @@ def ingest_exports(spark: SparkSession, export_paths: list[str], target: str) ->
 
 
 def ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalise both exports and store the ledger, partitioned by month, in a fresh
+    folder of the session's workspace; returns the stored rows."""
     return ingest_exports(spark, tables.export_paths(source_dir), fs.workspace(spark, "normalised-ledger"))
 
 
@@ -68,6 +70,9 @@ def run_intake(requests: DataFrame, targets: IntakeTargets, batch_id: str | None
 
 
 def booking_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run booking intake over the submitted requests: accepted bookings are appended
+    to a ledger store based on the current export, rejects quarantined, bank
+    alerts written after the append; returns one row per request."""
     root = fs.workspace(spark, "booking-intake")
     targets = IntakeTargets.under(root, [tables.table_path(source_dir, tables.CURRENT_EXPORT)])
     return run_intake(tables.read_requests(spark, source_dir), targets)

@@ -21,6 +21,8 @@ from .jobs import IntakeTargets
 
 
 def ledger_ingest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the current export as a stream of arriving files into a normalised
+    ledger table (file sink, exactly once); returns the table."""
     root = fs.workspace(spark, "ledger-ingest-stream")
     query = streams.ledger_ingest_stream(
         spark, tables.table_path(source_dir, tables.CURRENT_EXPORT), f"{root}/ledger", f"{root}/checkpoint"
@@ -30,6 +32,8 @@ def ledger_ingest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def session_profit_stream(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Keep per-account session profit current as export rows arrive, back-dated
+    rows included; returns the newest value per account and session."""
     root = fs.workspace(spark, "session-profit-stream")
     changelog = streams.Changelog(f"{root}/changes")
     query = streams.session_profit_stream(
@@ -47,6 +51,7 @@ def session_profit_stream(spark: SparkSession, source_dir: str, as_of=None) -> D
 
 
 def bank_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the bank's total holdings current as export rows arrive; returns one row."""
     root = fs.workspace(spark, "bank-balance-stream")
     changelog = streams.Changelog(f"{root}/changes")
     query = streams.bank_balance_stream(
@@ -60,6 +65,8 @@ def bank_balance_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bank_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emit one alert per accepted bank booking as requests arrive, into an outbox
+    table (file sink, exactly once); returns the outbox."""
     root = fs.workspace(spark, "bank-alert-stream")
     query = streams.bank_alert_stream(
         spark, tables.table_path(source_dir, tables.REQUESTS), f"{root}/outbox", f"{root}/checkpoint"
@@ -69,6 +76,9 @@ def bank_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def booking_intake_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run booking intake continuously over arriving requests, each micro-batch
+    written once to the ledger store, quarantine, alert outbox and results; returns
+    the results."""
     root = fs.workspace(spark, "booking-intake-stream")
     targets = IntakeTargets.under(root, [tables.table_path(source_dir, tables.CURRENT_EXPORT)])
     results = AppendOnlyTable(f"{root}/results")
