@@ -6,10 +6,12 @@ document, page or vector, with digests in place of long outputs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, mixing
+from . import exact_dedup, mixing, pieces
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -27,3 +29,18 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     first = F.col("sources")[0]
     by_source = F.broadcast(sources)  # at most mixing.MAX_PATTERNS rows
     return taken.join(by_source, first.eqNullSafe(F.col("source"))).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def piece_round_trip(spark: SparkSession, source_dir: str, model: str | None = None) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode them again.
+
+    ``model`` defaults to ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``."""
+    vocabulary = pieces.Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = table(spark, source_dir, "documents").select("doc_id", pieces.encode(F.col("text"), vocabulary).alias("ids"))
+    decoded = encoded.withColumn("decoded", pieces.decode(F.col("ids"), vocabulary))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
