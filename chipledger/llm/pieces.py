@@ -25,7 +25,7 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
 NO_PAIR = np.int32(2**31 - 1)
 #: Words kept per task before the store starts again, and words merged at once.
-STORED_WORDS, CHUNK_WORDS = 500_000, 200_000
+STORED_WORDS, CHUNK_WORDS = 300_000, 50_000
 
 
 @dataclass(frozen=True)
@@ -111,18 +111,17 @@ class Encoder:
         # Two characters that no piece holds side by side never merge.
         key = symbol[:-1] * self.width + symbol[1:]
         starts[1:] |= self.joints[np.minimum(np.searchsorted(self.joints, key), len(self.joints) - 1)] != key
+        rank, merged = self._find(symbol, np.append(symbol[1:], self.unseen))
+        rank[np.append(np.flatnonzero(starts)[1:], len(symbol)) - 1] = NO_PAIR
         done_place, done_symbol = [], []
         while len(symbol):
             first = np.flatnonzero(starts)
-            rank, merged = self._find(symbol, np.append(symbol[1:], self.unseen))
-            rank[np.append(first[1:], len(symbol)) - 1] = NO_PAIR
-            best = np.minimum.reduceat(rank, first)
             size = np.diff(np.append(first, len(symbol)))
-            word_best = np.repeat(best, size)
-            open_ = word_best != NO_PAIR
-            done_place.append(place[~open_])
-            done_symbol.append(symbol[~open_])
-            hit = np.flatnonzero(open_ & (rank == word_best))
+            best = np.repeat(np.minimum.reduceat(rank, first), size)
+            stay = best != NO_PAIR
+            done_place.append(place[~stay])
+            done_symbol.append(symbol[~stay])
+            hit = np.flatnonzero(stay & (rank == best))
             if not len(hit):
                 break
             # Of hits in a row, every second overlaps the one before.
@@ -133,9 +132,14 @@ class Encoder:
             leftmost = np.append(True, np.diff(word) != 0)
             hit = hit[even & (leftmost | ~self.single[merged[hit]])]
             symbol[hit] = merged[hit]
-            stay = open_
             stay[hit + 1] = False
-            symbol, place, starts = symbol[stay], place[stay], starts[stay]
+            changed = np.zeros(len(symbol), dtype=bool)
+            changed[hit] = changed[hit[~starts[hit]] - 1] = True
+            symbol, place, starts, rank, merged, changed = (x[stay] for x in (symbol, place, starts, rank, merged, changed))
+            left = np.flatnonzero(changed)
+            right = np.minimum(left + 1, len(symbol) - 1)
+            rank[left], merged[left] = self._find(symbol[left], symbol[right])
+            rank[left[starts[right] | (left == right)]] = NO_PAIR
         place, symbol = np.concatenate(done_place), np.concatenate(done_symbol)
         order = np.argsort(place)
         return self._ids(symbol[order], place[order], codes, lengths)

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import exact_dedup, mixing, pieces
+from .scaling import small_batches
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
