@@ -4,7 +4,7 @@ Each module holds one operator that takes and returns DataFrames:
 
 * ``token_counts``  token totals kept current from signed changes
 * ``ngram_join``    near-duplicate documents by word n-gram overlap
-* ``secrets``       credentials in texts, with linked multipart credentials
+* ``credentials``   credentials in texts, with linked multipart credentials
 * ``warc``          deterministic WARC archives
 * ``language_id``   language of a text, family first
 * ``pieces``        SentencePiece BPE encoding and decoding

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, mixing, pieces
+from . import credentials, exact_dedup, language_id, mixing, pieces, url_filter
 from .scaling import small_batches
 
 
@@ -46,3 +46,39 @@ def piece_round_trip(spark: SparkSession, source_dir: str, model: str | None = N
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials found in every document, as counts and positions."""
+    docs = table(spark, source_dir, "documents")
+    count = lambda kind: F.count_if(F.col("kind") == kind)
+    found = credentials.find_secrets(docs).groupBy("doc_id").agg(
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        credentials.span_list(base_only=True).alias("base"),
+        credentials.span_list(base_only=False).alias("spans"),
+    )
+    text = lambda name: F.coalesce(name, F.lit(""))
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id",
+        *[F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(text("base"), 256).alias("base_sha256"),
+        text("spans").alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL may enter the corpus."""
+    pages = table(spark, source_dir, "pages")
+    return url_filter.judge(pages, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"])
+
+
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document. A quarter of the documents, drawn
+    by checksum of their id, is held out of the training."""
+    docs = table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.identify(F.col("text"), model)
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
