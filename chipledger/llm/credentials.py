@@ -16,10 +16,12 @@ from ..sources.fs import materialise
 
 #: Kind, pattern of what comes before the value, pattern of the value, and
 #: the fewest characters of the value. Kinds are listed in their sort order.
+#: An assignment that is too short still uses up its text, so its length is
+#: tested afterwards; a run that is too short can hold no longer one.
 BASE = [
     ("assign", r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", r"[A-Za-z0-9+/_.=-]+", 8),
-    ("access", "", r"AKIA[A-Z0-9]+", 16),
-    ("hex", "", r"[0-9a-f]+", 32),
+    ("access", "", r"AKIA[A-Z0-9]{12,}", 16),
+    ("hex", "", r"[0-9a-f]{32,}", 32),
 ]
 WEAK = [
     ("key", "", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 40),
