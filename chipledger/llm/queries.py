@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import credentials, exact_dedup, language_id, mixing, pieces, url_filter
+from ..sources.fs import materialise, workspace
+from . import credentials, exact_dedup, language_id, mixing, pieces, token_counts, url_filter, vector_dedup, warc
 from .scaling import small_batches
 
 
@@ -33,11 +34,15 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return taken.join(by_source, first.eqNullSafe(F.col("source"))).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def piece_round_trip(spark: SparkSession, source_dir: str, model: str | None = None) -> DataFrame:
     """Encode every document into SentencePiece ids and decode them again.
 
     ``model`` defaults to ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``."""
-    vocabulary = pieces.Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary = pieces.Vocabulary.load(model or piece_model())
     encoded = table(spark, source_dir, "documents").select("doc_id", pieces.encode(F.col("text"), vocabulary).alias("ids"))
     decoded = encoded.withColumn("decoded", pieces.decode(F.col("ids"), vocabulary))
     return decoded.select(
@@ -82,3 +87,31 @@ def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def token_totals(spark: SparkSession, source_dir: str, model: str | None = None) -> DataFrame:
+    """SentencePiece tokens of all documents by source and language, as the
+    totals stand after the documents have been committed as inserts. The batch
+    is committed twice, as a job that was run again would; it counts once."""
+    vocabulary = pieces.Vocabulary.load(model or piece_model())
+    counted = table(spark, source_dir, "documents").select(
+        "doc_id", "source", "lang", F.lit("piece_bpe_32k").alias("tokenizer"), F.size(pieces.encode(F.col("text"), vocabulary)).alias("tokens")
+    )
+    counted = materialise(counted, "token-counts")
+    changes = token_counts.signed_changes(counted.limit(0), counted)
+    totals = token_counts.TokenTotals(workspace(spark, "token-totals"))
+    for _ in range(2):
+        totals.commit(changes, "documents")
+    return totals.read(spark)
+
+
+def vector_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate embeddings with the same label."""
+    return vector_dedup.near_duplicates(table(spark, source_dir, "embeddings"))
+
+
+def warc_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and read the records back."""
+    folder = workspace(spark, "warc")
+    warc.write_warc(table(spark, source_dir, "pages"), folder)
+    return warc.read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
