@@ -39,12 +39,14 @@ def digest(payload: bytes) -> str:
     return b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, payload_digest: str, refers_to: int | None, date: str = DATE) -> bytes:
+def record(page_id: int, url: str | None, payload: bytes | int, payload_digest: str, refers_to: int | None, date: str = DATE) -> bytes:
     """One gzip member with a response record, or with a revisit record if
     ``refers_to`` is given. A revisit keeps the HTTP headers only, whose
-    ``Content-Length`` still tells the size of the payload."""
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    ``Content-Length`` still tells the size of the payload, so that size is
+    enough as its ``payload``."""
     revisit = refers_to is not None
+    size = payload if revisit else len(payload)
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block += b"" if revisit else payload
     target = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url or "") or f"urn:page:{page_id}"
     headers = [
@@ -57,17 +59,22 @@ def record(page_id: int, url: str | None, payload: bytes, payload_digest: str, r
     return gzip.compress("\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
 
 
-@F.pandas_udf(T.StringType())
-def payload_digest(html: pd.Series) -> pd.Series:
-    return html.map(lambda text: digest((text or "").encode()))
+def response_column(page_id, url, html) -> F.Column:
+    """``size`` and ``digest`` of the payload, and its response record."""
+    def build(ids: pd.Series, urls: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        payloads = [(text or "").encode() for text in texts]
+        sums = list(map(digest, payloads))
+        members = [record(*row, None) for row in zip(ids, urls, payloads, sums, strict=True)]
+        return pd.DataFrame({"size": list(map(len, payloads)), "digest": sums, "member": members})
 
+    return F.pandas_udf(build, T.StructType.fromDDL("size long, digest string, member binary"))(page_id, url, html)
 
-def record_column(page_id, url, html, digests, refers_to) -> F.Column:
-    def build(ids: pd.Series, urls: pd.Series, texts: pd.Series, sums: pd.Series, refers: pd.Series) -> pd.Series:
-        rows = zip(ids, urls, texts, sums, refers, strict=True)
-        return pd.Series([record(i, u, (t or "").encode(), s, None if pd.isna(r) else int(r)) for i, u, t, s, r in rows], dtype=object)
 
-    return F.pandas_udf(build, T.BinaryType())(page_id, url, html, digests, refers_to)
+def revisit_column(page_id, url, size, digests, refers_to) -> F.Column:
+    def build(ids: pd.Series, urls: pd.Series, sizes: pd.Series, sums: pd.Series, refers: pd.Series) -> pd.Series:
+        return pd.Series([record(i, u, n, s, r) for i, u, n, s, r in zip(ids, urls, sizes, sums, refers, strict=True)], dtype=object)
+
+    return F.pandas_udf(build, T.BinaryType())(page_id, url, size, digests, refers_to)
 
 
 def write_warc(
@@ -83,19 +90,23 @@ def write_warc(
     No pages give an empty manifest and no files.
     """
     source = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    size = F.coalesce(F.octet_length("html"), F.lit(0)).cast("long")
-    known = materialise(source.select("page_id", size.alias("size"), payload_digest("html").alias("digest")), "payload-digests")
-    first = known.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    revisits = join_groups(known, first.where("n > 1").drop("n"), "digest").where("page_id <> first")
-    refers = revisits.where(F.col("size") >= least_bytes).select("page_id", F.col("first").alias("refers_to"))
-    digests = known.select("page_id", "digest").join(refers, "page_id", "left")
-    member = record_column(F.col("page_id"), F.col("url"), F.col("html"), F.col("digest"), F.col("refers_to"))
-    members = source.join(digests, "page_id").select("page_id", member.alias("member"))
-    sized = materialise(members.withColumn("size", F.octet_length("member").cast("long")), "warc-records")
-
-    placed = running_sum(sized.select("page_id", "size"), ["page_id"], "size", "end")
-    number = F.floor((F.col("end") - F.col("size")) / roll_bytes).cast("long")
-    sharded = sized.select("page_id", "member").join(placed.select("page_id", number.alias("number")), "page_id")
+    built = source.select("page_id", "url", response_column(F.col("page_id"), F.col("url"), F.col("html")).alias("r"))
+    responses = materialise(built.select("page_id", "url", "r.*"), "warc-responses")
+    payloads = responses.select("page_id", "url", "size", "digest").where(F.col("size") >= least_bytes)
+    first = payloads.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    copies = join_groups(payloads, first, "digest").where("page_id <> refers_to")
+    revisit = revisit_column(*[F.col(c) for c in ("page_id", "url", "size", "digest", "refers_to")])
+    revisits = materialise(copies.select("page_id", revisit.alias("revisit")), "warc-revisits")
+
+    # Both sides grow with the pages, so these joins always merge.
+    lengths = responses.select("page_id", F.octet_length("member").alias("response")).join(revisits.hint("merge"), "page_id", "left")
+    final = lengths.select("page_id", "revisit", F.coalesce(F.octet_length("revisit"), "response").cast("long").alias("length"))
+    placed = running_sum(final, ["page_id"], "length", "end")
+    number = F.floor((F.col("end") - F.col("length")) / roll_bytes).cast("long")
+    placed = placed.select("page_id", "revisit", number.alias("number"))
+    sharded = responses.select("page_id", "member").join(placed.hint("merge"), "page_id").select(
+        "page_id", "number", F.coalesce("revisit", "member").alias("member")
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(folder)
