@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.fs import materialise, workspace
-from . import credentials, exact_dedup, language_id, mixing, pieces, token_counts, url_filter, vector_dedup, warc
+from . import credentials, exact_dedup, language_id, mixing, ngram_join, pieces, token_counts, url_filter, vector_dedup, warc
 from .scaling import small_batches
 
 
@@ -115,3 +115,8 @@ def warc_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = workspace(spark, "warc")
     warc.write_warc(table(spark, source_dir, "pages"), folder)
     return warc.read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classes of documents that share most of their word 5-grams."""
+    return ngram_join.near_duplicates(table(spark, source_dir, "documents"))

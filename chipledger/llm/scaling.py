@@ -63,3 +63,19 @@ def running_sum(rows: DataFrame, order: list[str], value: str, out: str) -> Data
     )
     # One row per partition of the sort.
     return summed.join(F.broadcast(offsets), part).withColumn(out, F.col("_before") + F.col(local)).drop(part, local, "_before")
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Runs of equal ``key`` in sorted batches, each as one table."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            if start < end:
+                if held and held[-1].column(key)[0].as_py() != keys[start]:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)

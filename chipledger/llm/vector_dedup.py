@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..sources.fs import materialise
 from .components import connected_components
-from .scaling import join_groups
+from .scaling import join_groups, sorted_groups
 
 #: Aimed-at share of the linked pairs that meet in a band.
 RECALL = 0.9999
@@ -147,7 +147,7 @@ def near_duplicates(
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "block"):
+        for group in sorted_groups(batches, "block"):
             if len(group) > 1:
                 column = lambda name, group=group: group.column(name).to_numpy()
                 found = links(column("vec_id"), _matrix(group), column("side"), int(column("band")[0]), bits, count, least)
@@ -176,19 +176,3 @@ def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sizes = batch.column("x").value_lengths().to_numpy()
     for size in np.unique(sizes):
         yield batch.filter(pa.array(sizes == size))
-
-
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Runs of equal ``key`` in sorted batches, each as one table."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(key).to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            if start < end:
-                if held and held[-1].column(key)[0].as_py() != keys[start]:
-                    yield pa.Table.from_batches(held)
-                    held = []
-                held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
