@@ -5,11 +5,12 @@ similar documents, and the matrix holds the union of each group's tokens. A
 document's overlap with that union bounds its overlap with every member, so
 only the groups that qualify are opened and compared in full.
 
-The matrix holds the smallest n-gram hashes of a document, like a random sample
-of its n-grams. Two documents that share four fifths of their n-grams have no
-sampled token in common with a chance of about 1e-11, less than that of a
-collision of hashes. Tokens of many documents, from passages that
-many share, are sampled only where a document has little else.
+The matrix holds some of the smallest n-gram hashes of a document, which are
+like a random sample of its n-grams. Of two short documents that share four
+fifths of their n-grams, one sampled token at least is common; of two long ones,
+none is with a chance of about 1e-11. Tokens from passages that many documents
+share are sampled only where a document has little else. Within an opened group,
+the smallest hashes are compared first, and whole sets only where those agree.
 """
 
 from __future__ import annotations
@@ -32,9 +33,13 @@ WORDS = 5
 #: Linked from this many hundredths of the union on.
 PERCENT = 80
 #: Tokens kept of a document, and those of them that enter the matrix.
-KEPT, SAMPLED = 32, 20
-#: Documents from which on a token is common.
-COMMON = 100
+KEPT, SAMPLED = 48, 20
+#: A token of more documents than this is common, and the most tokens that may
+#: be; with more documents, a token must occur in more of them.
+COMMON, COMMON_TOKENS = 100, 1_000_000
+#: Share of the smaller set of kept tokens that two documents must share. At a
+#: similarity of 0.8 it is 0.8 on average; half of that is 6 deviations off.
+HOPEFUL = 0.42
 #: Documents compared in one piece.
 BLOCK_ROWS = 128
 
@@ -71,10 +76,9 @@ def ngrams(texts: list[str | None], words: int = WORDS) -> list[np.ndarray]:
     for start, end in zip(bounds, bounds[1:], strict=False):
         own = gram[start : end - words + 1]
         if 0 < end - start < words:
-            short = np.uint64(end - start)
+            own = np.array([end - start], dtype=np.uint64)
             for value in word[start:end]:
-                short = _mixed(np.array([short * FACTOR + value]))[0]
-            own = np.array([short])
+                own = _mixed(own * FACTOR + value)
         found.append(np.unique(own.view(np.int64)) if end > start else np.zeros(0, dtype=np.int64))
     return found
 
@@ -98,13 +102,21 @@ def ngram_column(text: F.Column) -> F.Column:
 
 
 def sample(sketches: DataFrame) -> DataFrame:
-    """``token, doc_id``: the tokens by which a document is found. Common
-    tokens come last, so that they count only where others are missing."""
-    postings = sketches.select("doc_id", F.explode("tokens").alias("token"))
-    common = postings.groupBy("token").count().where(F.col("count") > COMMON)
-    flagged = join_groups(postings, common, "token", "left").select("doc_id", F.struct(F.col("count").isNotNull().alias("common"), "token").alias("t"))
-    chosen = flagged.groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_list("t")), 1, SAMPLED).alias("t"))
-    return chosen.select("doc_id", F.explode("t.token").alias("token"))
+    """``token, doc_id``: the tokens by which a document is found, common ones
+    last. Any order that is the same for all documents gives the same links."""
+    counts = sketches.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    least = max(COMMON, KEPT * sketches.count() // COMMON_TOKENS)
+    common = np.array(sorted(row["token"] for row in counts.where(F.col("count") > least).select("token").toLocalIterator()), dtype=np.int64)
+
+    def choose(tokens: pd.Series, sizes: pd.Series) -> pd.Series:
+        ordered = []
+        for own, size in zip(tokens, sizes, strict=True):
+            often = np.isin(own, common, assume_unique=True) if len(common) else np.zeros(len(own), dtype=bool)
+            ordered.append(np.concatenate([own[~often], own[often]])[: min(SAMPLED, size // WORDS + 1)])
+        return pd.Series(ordered, index=tokens.index, dtype=object)
+
+    chosen = F.pandas_udf(choose, T.ArrayType(T.LongType()))("tokens", "n")
+    return sketches.select("doc_id", F.explode(chosen).alias("token"))
 
 
 def qualifying(postings: DataFrame) -> DataFrame:
@@ -143,6 +155,43 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def in_blocks(visits: DataFrame, arrays: DataFrame) -> DataFrame:
+    """``block, grp, doc_id, x``, sorted by block: every two documents of a group
+    meet in a block. ``arrays`` has the ``x`` of each document."""
+    sizes = visits.groupBy("grp").count().where("count > 1")
+    opened = join_groups(visits, sizes, "grp").select("grp", "doc_id", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("parts"))
+    side = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    pairs = opened.withColumn("side", side).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    block = F.xxhash64("grp", F.least("side", "with"), F.greatest("side", "with")).alias("block")
+    rows = pairs.select(block, "grp", "doc_id").join(arrays.hint("merge"), "doc_id").select("block", "grp", "doc_id", "x")
+    return rows.repartition("block").sortWithinPartitions("block", "doc_id")
+
+
+def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of a block whose kept tokens agree with those of another."""
+    for group in sorted_groups(batches, "block"):
+        own = [x.values.to_numpy() for x in group.column("x")]
+        size = np.array(list(map(len, own)))
+        agree = overlaps(own) >= HOPEFUL * np.minimum(size[:, None], size)
+        np.fill_diagonal(agree, False)
+        yield from group.select(["grp", "doc_id"]).filter(pa.array(agree.any(axis=1))).to_batches()
+
+
+def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document of a block with the smallest one that links lead to."""
+    for group in sorted_groups(batches, "block"):
+        ids = group.column("doc_id").to_numpy()
+        own = [x.values.to_numpy() for x in group.column("x")]
+        size, common = np.array(list(map(len, own))), overlaps(own)
+        one, other = np.nonzero(np.triu(100 * common >= PERCENT * (size[:, None] + size - common), 1))
+        root = ids.copy()
+        while (root[one] != root[other]).any():
+            low = np.minimum(root[one], root[other])
+            np.minimum.at(root, one, low)
+            np.minimum.at(root, other, low)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(root)], names=["a", "b"])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link documents whose sets of word 5-grams have a Jaccard similarity of
     at least 0.8, and return the classes: ``doc_id, n_shingles, component_id``.
@@ -156,38 +205,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = sketches.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
     members = materialise(join_groups(sketches.select("doc_id", "n", "same"), classes, "same", "left").select("doc_id", "n", "first"), "equal-sets")
     distinct = sketches.join(members.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
-    visits = qualifying(materialise(sample(distinct), "sampled-tokens"))
+    distinct = materialise(distinct.select("doc_id", "n", "tokens"), "distinct-sets")
 
-    visits = materialise(visits, "group-visits")
-    sizes = visits.groupBy("grp").count().where("count > 1")
-    parts = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
-    opened = materialise(join_groups(visits, sizes, "grp").select("grp", "doc_id", parts.alias("parts")), "opened-groups")
-    wanted = texts.join(opened.select("doc_id").distinct(), "doc_id", "left_semi")
+    visits = materialise(qualifying(materialise(sample(distinct), "sampled-tokens")), "group-visits")
+    kept = in_blocks(visits, distinct.select("doc_id", F.col("tokens").alias("x")))
+    visits = materialise(kept.mapInArrow(hopeful, "grp long, doc_id long").distinct(), "hopeful-visits")
+    wanted = texts.join(visits.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     sets = materialise(wanted.select("doc_id", ngram_column(F.col("text")).alias("x")), "ngram-sets")
-    side = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    blocks = (
-        opened.withColumn("side", side).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(F.xxhash64("grp", F.least("side", "with"), F.greatest("side", "with")).alias("block"), "doc_id")
-        .join(sets, "doc_id")
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "block"):
-            if len(group) > 1:
-                ids = group.column("doc_id").to_numpy()
-                own = [x.values.to_numpy() for x in group.column("x")]
-                size, common = np.array(list(map(len, own))), overlaps(own)
-                link = 100 * common >= PERCENT * (size[:, None] + size - common)
-                one, other = np.nonzero(np.triu(link, 1))
-                root = ids.copy()
-                while (root[one] != root[other]).any():
-                    low = np.minimum(root[one], root[other])
-                    np.minimum.at(root, one, low)
-                    np.minimum.at(root, other, low)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(root)], names=["a", "b"])
-
-    links = blocks.repartition("block").sortWithinPartitions("block", "doc_id").mapInArrow(compare, "a long, b long")
-    found = connected_components(links).select(F.col("node").alias("first"), "component")
+    found = connected_components(in_blocks(visits, sets).mapInArrow(linked, "a long, b long"))
+    found = found.select(F.col("node").alias("first"), "component")
     return join_groups(members, found, "first", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")
     )
