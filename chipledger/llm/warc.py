@@ -91,7 +91,9 @@ def write_warc(
     """
     source = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     built = source.select("page_id", "url", response_column(F.col("page_id"), F.col("url"), F.col("html")).alias("r"))
-    responses = materialise(built.select("page_id", "url", "r.*"), "warc-responses")
+    # Records are built again when they are written: storing them takes more than that.
+    length = F.octet_length("r.member").cast("long").alias("response")
+    responses = materialise(built.select("page_id", "url", "r.size", "r.digest", length), "warc-responses")
     payloads = responses.select("page_id", "url", "size", "digest").where(F.col("size") >= least_bytes)
     first = payloads.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     copies = join_groups(payloads, first, "digest").where("page_id <> refers_to")
@@ -99,12 +101,13 @@ def write_warc(
     revisits = materialise(copies.select("page_id", revisit.alias("revisit")), "warc-revisits")
 
     # Both sides grow with the pages, so these joins always merge.
-    lengths = responses.select("page_id", F.octet_length("member").alias("response")).join(revisits.hint("merge"), "page_id", "left")
+    lengths = responses.select("page_id", "response").join(revisits.hint("merge"), "page_id", "left")
     final = lengths.select("page_id", "revisit", F.coalesce(F.octet_length("revisit"), "response").cast("long").alias("length"))
     placed = running_sum(final, ["page_id"], "length", "end")
     number = F.floor((F.col("end") - F.col("length")) / roll_bytes).cast("long")
     placed = placed.select("page_id", "revisit", number.alias("number"))
-    sharded = responses.select("page_id", "member").join(placed.hint("merge"), "page_id").select(
+    shards = max(1, placed.select("number").distinct().count())
+    sharded = built.select("page_id", "r.member").join(placed.hint("merge"), "page_id").select(
         "page_id", "number", F.coalesce("revisit", "member").alias("member")
     )
 
@@ -122,7 +125,7 @@ def write_warc(
         if shard is not None:
             yield shard.commit()
 
-    files = sharded.repartition("number").sortWithinPartitions("number", "page_id").mapInArrow(write, MANIFEST)
+    files = sharded.repartition(shards, "number").sortWithinPartitions("number", "page_id").mapInArrow(write, MANIFEST)
     files.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
@@ -196,4 +199,4 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(rows, schema=layout)
 
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    return files.repartition("file").mapInArrow(read, schema)
+    return files.repartition(max(1, files.count()), "file").mapInArrow(read, schema)
