@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.fs import materialise, workspace
-from ..streaming.jobs import Changelog, await_completion
+from ..streaming.jobs import Changelog, await_completion, named_batches
 from .scaling import join_groups
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -64,7 +64,7 @@ def start_digest_state(spark: SparkSession, source: str, entries: Changelog, che
     try:
         return (
             state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(entries.write).trigger(availableNow=True).start()
+            .foreachBatch(named_batches(checkpoint, entries.append_once)).trigger(availableNow=True).start()
         )
     finally:
         spark.conf.set(STATE_PROVIDER, before)

@@ -33,13 +33,13 @@ WORDS = 5
 #: Linked from this many hundredths of the union on.
 PERCENT = 80
 #: Tokens kept of a document, and those of them that enter the matrix.
-KEPT, SAMPLED = 48, 20
+KEPT, SAMPLED = 96, 20
 #: A token of more documents than this is common, and the most tokens that may
 #: be; with more documents, a token must occur in more of them.
 COMMON, COMMON_TOKENS = 100, 1_000_000
 #: Share of the smaller set of kept tokens that two documents must share. At a
-#: similarity of 0.8 it is 0.8 on average; half of that is 6 deviations off.
-HOPEFUL = 0.42
+#: similarity of 0.8 it is 0.8 on average, and 0.5 is 7 deviations off.
+HOPEFUL = 0.5
 #: Documents compared in one piece.
 BLOCK_ROWS = 128
 
@@ -129,6 +129,10 @@ def qualifying(postings: DataFrame) -> DataFrame:
     led = materialise(join_groups(postings, leaders, "token"), "led-tokens")
     votes = led.groupBy("doc_id", "leader").count()
     home = votes.groupBy("doc_id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("grp"))
+    for _ in range(2):  # a leader that joined another group takes its followers along
+        home = materialise(home, "document-groups")
+        moved = home.select(F.col("doc_id").alias("grp"), F.col("grp").alias("next"))
+        home = join_groups(home, moved, "grp", "left").select("doc_id", F.coalesce("next", "grp").alias("grp"))
     home = materialise(home, "document-groups")
     matrix = led.select("doc_id", "token").join(home, "doc_id").select("token", "grp").distinct()
     least = F.when(F.col("tokens") < SAMPLED, 1).otherwise(2)
