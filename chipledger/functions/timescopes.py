@@ -108,3 +108,11 @@ def default_range(as_of: dt.datetime, days_back: int = 7) -> tuple[dt.date, dt.d
     """The default custom range: the ``days_back + 1`` dates up to today."""
     today = as_of.date()
     return today - dt.timedelta(days=days_back), today
+
+
+def chosen_range(as_of: dt.datetime, start: dt.date | None, end: dt.date | None) -> tuple[dt.date, dt.date]:
+    """Both bounds of a range of which either may be left out. A start alone
+    is a single date; an end alone closes a range of the default length."""
+    if start is not None:
+        return start, end or start
+    return default_range(as_of if end is None else dt.datetime.combine(end, dt.time()))

@@ -108,8 +108,8 @@ def session_bank_result(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
 
 def settlement_totals(ledger: DataFrame, roster: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Net result per roster player over calendar yesterday and today."""
-    window = filters.roster_entries(filters.settlement_window(ledger, as_of), roster)
-    return window.groupBy("account").agg(profit_of(F.sum("net")).alias("profit"))
+    totals = filters.settlement_window(ledger, as_of).groupBy("account").agg(profit_of(F.sum("net")).alias("profit"))
+    return filters.roster_entries(totals, roster)
 
 
 def debtors(totals: DataFrame, tolerance: str = "0.01") -> DataFrame:
@@ -130,11 +130,12 @@ def debt_summary(debtor_rows: DataFrame) -> DataFrame:
 
 
 def player_activity(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Attendance per player and calendar month: bookings, distinct sessions
-    played, money brought in and taken out. Dated player bookings only."""
+    """Attendance per player and month: bookings, distinct sessions played,
+    money brought in and taken out. Dated player bookings only. An evening that
+    runs past the end of a month counts in the month it began in."""
     dated = filters.player_entries(ledger).where(F.col("ts").isNotNull() & F.col("account").isNotNull())
     sessions = with_session_date(dated, as_of)
-    return sessions.groupBy(F.trunc(F.col("ts").cast("date"), "month").alias("month"), "account").agg(
+    return sessions.groupBy(F.trunc("session_date", "month").alias("month"), "account").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.countDistinct("session_date").alias("sessions"),
         total(F.coalesce(F.sum(F.when(F.col("net") > 0, F.col("net"))), F.lit(0))).alias("deposited"),

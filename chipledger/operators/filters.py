@@ -76,12 +76,10 @@ def date_range(
     """Calendar dates from ``start`` to ``end`` inclusive.
 
     Without a start the range is the eight dates up to ``as_of``'s date; with a
-    start and no end it is that single date.
+    start and no end it is that single date, and with an end and no start the
+    eight dates up to that end.
     """
-    if start is None:
-        start, end = ts_.default_range(as_of)
-    elif end is None:
-        end = start
+    start, end = ts_.chosen_range(as_of, start, end)
     first, after = ts_.date_bounds(start, end)
     return _with_partition_bounds(ledger.where(ts_.in_dates(F.col("ts"), start, end)), first, after)
 

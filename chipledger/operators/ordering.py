@@ -45,10 +45,6 @@ _OFF_S = "_scan_off_s"
 # back to Python integers for that batch.
 _SAFE_CENTS = 2**62
 
-# Inputs with at most this many rows are numbered by a plain window in one
-# task; the count that proves the bound is taken from the persisted input.
-SINGLE_TASK_ROWS = 100_000
-
 # Rows per range partition of the global sort (a few hundred MB of narrow
 # rows); more rows than the session's shuffle partitions can hold at this
 # size get more range partitions.
@@ -132,7 +128,6 @@ def ordered_scan(
     value: str | None = None,
     position: str | None = "position",
     running: str | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
     rows_per_partition: int = ROWS_PER_SORT_PARTITION,
 ) -> DataFrame:
     """Add ``position`` (1..n) and optionally a running sum of ``value``.
@@ -145,12 +140,9 @@ def ordered_scan(
     are summed as 64-bit integers (exact, with an overflow guard), wider sums
     as Python integers.
 
-    When a count shows the input has at most ``single_task_rows`` rows (for
-    example one row per account), the plain window is used instead: its single
-    task is then bounded by that check, and the scan's extra jobs would cost
-    more than they save. Otherwise the number of range partitions follows the
-    same count (``rows_per_partition``), so the sort never relies on the
-    session's shuffle-partition setting being large enough.
+    Every input takes this path. Only the number of range partitions follows
+    the row count: at least the session's shuffle partitions, and more where
+    these would hold over ``rows_per_partition`` rows each.
     """
     group = list(group)
     prepared = df
@@ -164,17 +156,9 @@ def ordered_scan(
     # The sort samples its input for range bounds and then reads it again to
     # shuffle; keeping the narrow input avoids computing it twice.
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = prepared.count()
-    if rows <= single_task_rows:
-        small = materialise(_small_scan(prepared, df.columns, order, group, value, position, running), "scan")
-        prepared.unpersist()
-        return small
     sort_keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    needed = -(-rows // rows_per_partition)
-    if needed > int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        sorted_rows = prepared.repartitionByRange(needed, *sort_keys).sortWithinPartitions(*sort_keys)
-    else:
-        sorted_rows = prepared.orderBy(*sort_keys)
+    partitions = sort_partitions(prepared, rows_per_partition)
+    sorted_rows = prepared.repartitionByRange(partitions, *sort_keys).sortWithinPartitions(*sort_keys)
     out_schema = T.StructType(
         prepared.schema.fields
         + [T.StructField(_PID, T.IntegerType()), T.StructField(_IDX, T.LongType())]
@@ -211,16 +195,9 @@ def ordered_scan(
     return joined.select(*result_cols)
 
 
-def _small_scan(prepared, columns, order, group, value, position, running) -> DataFrame:
-    """The window form of the scan, for inputs proven small by a count."""
-    window = Window.partitionBy(*group).orderBy(*order) if group else Window.orderBy(*order)
-    out = [F.col(f"`{c}`") for c in columns]
-    if position is not None:
-        out.append(F.row_number().over(window).cast("long").alias(position))
-    if running is not None and value is not None:
-        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out.append(F.sum(F.col(value)).over(frame).cast(TOTAL).alias(running))
-    return prepared.select(*out)
+def sort_partitions(rows: DataFrame, rows_per_partition: int = ROWS_PER_SORT_PARTITION) -> int:
+    """Range partitions for a global sort of ``rows``, which are counted."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // rows_per_partition))
 
 
 def top_positions(df: DataFrame, order: Sequence[Column], k: int, position: str = "position") -> DataFrame:

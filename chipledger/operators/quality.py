@@ -47,10 +47,12 @@ def double_entries(ledger: DataFrame) -> DataFrame:
     """Bookings typed twice: the same account, action, amount and minute under
     different booking numbers. One row per booking number, with the number of
     distinct bookings sharing that content. Exact copies of one booking
-    number (a batch stored twice) are a different fault and count once.
+    number (a batch stored twice) are a different fault and count once. Rows
+    whose amount or time could not be read are left out: their defaults are
+    equal without the bookings being so.
     """
     keys = ["account", "action", "amount", "ts"]
-    dated = ledger.where(F.col("ts").isNotNull() & F.col("account").isNotNull())
+    dated = ledger.where(F.col("ts_ok") & F.col("amount_ok") & F.col("account").isNotNull())
     bookings = dated.select("seq", *keys).distinct()
     repeated = (
         bookings.groupBy(*keys)

@@ -43,8 +43,9 @@ def settlement_by_day(ledger: DataFrame, roster: DataFrame, tolerance: str = "0.
     self-join over a date range. The days with bookings come from the same
     aggregated table, so the ledger is scanned once.
     """
-    dated = filters.roster_entries(ledger.where(F.col("ts").isNotNull()), roster)
-    daily = dated.groupBy("account", F.to_date("ts").alias("day")).agg(F.sum("net").alias("_net"))
+    dated = ledger.where(F.col("ts").isNotNull())
+    sums = dated.groupBy("account", F.to_date("ts").alias("day")).agg(F.sum("net").alias("_net"))
+    daily = filters.roster_entries(sums, roster)  # one row per account and day meets the roster
     shifted = daily.select(
         "account",
         "_net",

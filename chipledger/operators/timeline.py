@@ -26,7 +26,7 @@ from ..functions.money import total
 from ..schema import TOTAL
 from ..sources.fs import materialise
 from . import aggregates, filters
-from .ordering import ordered_scan
+from .ordering import ordered_scan, sort_partitions
 
 def ledger_order() -> list:
     """Ledger order: oldest first, undated rows last, ties by booking number."""
@@ -51,11 +51,7 @@ def _scope_bounds(scope, as_of, start, end):
         first, after = ts_.month_bounds(as_of)
         return first, after, False
     if scope == "range":
-        if start is None:
-            start, end = ts_.default_range(as_of)
-        elif end is None:
-            end = start
-        first, after = ts_.date_bounds(start, end)
+        first, after = ts_.date_bounds(*ts_.chosen_range(as_of, start, end))
         return first, after, False
     raise ValueError(f"unknown scope {scope!r}")
 
@@ -160,7 +156,8 @@ def balance_range_all(ledger: DataFrame) -> DataFrame:
     # The sort samples its input and then reads it again; keep it once.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     dec = T.DecimalType(38, 0)
-    summary = rows.orderBy(*ledger_order()).mapInArrow(
+    ordered = rows.repartitionByRange(sort_partitions(rows), *ledger_order()).sortWithinPartitions(*ledger_order())
+    summary = ordered.mapInArrow(
         _partition_extremes(),
         T.StructType(
             [

@@ -221,9 +221,9 @@ FROM (SELECT *, count(*) OVER (PARTITION BY name_key) AS spellings
 WHERE spellings > 1""",
     "double_entries": """
 SELECT b.seq, b.ts, b.account, b.action, b.amount, g.entries
-FROM (SELECT DISTINCT seq, account, action, amount, ts FROM ledger WHERE ts IS NOT NULL AND account IS NOT NULL) b
+FROM (SELECT DISTINCT seq, account, action, amount, ts FROM ledger WHERE ts_ok AND amount_ok AND account IS NOT NULL) b
 JOIN (SELECT account, action, amount, ts, count(*) AS entries
-      FROM (SELECT DISTINCT seq, account, action, amount, ts FROM ledger WHERE ts IS NOT NULL AND account IS NOT NULL)
+      FROM (SELECT DISTINCT seq, account, action, amount, ts FROM ledger WHERE ts_ok AND amount_ok AND account IS NOT NULL)
       GROUP BY account, action, amount, ts HAVING count(*) > 1) g
   ON b.account = g.account AND b.action IS NOT DISTINCT FROM g.action AND b.amount = g.amount AND b.ts = g.ts""",
     "current_session": f"{SCOPED_COLUMNS} WHERE {SESSION_SCOPE}",
@@ -263,7 +263,7 @@ LEFT JOIN (SELECT * FROM badged WHERE account IN (SELECT account FROM roster)) p
   ON list_contains(string_split(p.badges, ' '), b.badge)
 GROUP BY b.badge""",
     "player_activity": """
-SELECT CAST(date_trunc('month', ts) AS DATE) AS month, account, count(*) AS bookings,
+SELECT CAST(date_trunc('month', session_date) AS DATE) AS month, account, count(*) AS bookings,
        count(DISTINCT session_date) AS sessions,
        CAST(coalesce(sum(CASE WHEN net > 0 THEN net END), 0) AS DECIMAL(28,2)) AS deposited,
        CAST(coalesce(-sum(CASE WHEN net < 0 THEN net END), 0) AS DECIMAL(28,2)) AS paid_out

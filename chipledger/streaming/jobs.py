@@ -7,18 +7,19 @@ survives a stop and restart without loss or repeats:
 * row-wise outputs use Spark's parquet file sink, whose commit log makes each
   micro-batch visible exactly once;
 * booking intake writes several tables per micro-batch from ``foreachBatch``,
-  each under a folder named by the batch id and skipped when already
+  each under a folder named by stream and batch and skipped when already
   committed, so a replayed batch lands once;
 * running aggregates use update mode: every micro-batch appends the changed
-  keys to a changelog, and readers take the newest row per key. State and
-  changelog grow with the number of keys (accounts × sessions), not with the
-  number of bookings, and no watermark drops back-dated rows.
+  keys to a changelog, and readers take the newest row per key. State grows
+  with the number of keys (accounts × sessions), the changelog with the keys
+  that each micro-batch changes, and no watermark drops back-dated rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,18 @@ def _start(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def batch_name(batch_id: int) -> str:
-    """Folder name of a micro-batch; zero-padded so names sort by batch."""
-    return f"m{batch_id:012d}"
+def named_batches(checkpoint: str, write: Callable[[DataFrame, str], object]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that passes each micro-batch on with a name.
+
+    The name is the batch's number, zero-padded so that names sort, and the id
+    that the stream keeps in its checkpoint. It is the same after a restart,
+    and streams with other checkpoints never use it."""
+
+    def process(batch: DataFrame, number: int) -> None:
+        stream = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        write(batch, f"m{number:012d}-{stream}")
+
+    return process
 
 
 def normalised_stream(spark: SparkSession, source: str, *, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -77,9 +87,6 @@ class Changelog(AppendOnlyTable):
     """Update-mode output of a streaming aggregate: one folder of changed rows
     per micro-batch; the current value of a key is its newest row."""
 
-    def write(self, changed: DataFrame, batch_id: int) -> None:
-        self.append_once(changed, batch_name(batch_id))
-
     def current(self, spark: SparkSession, keys: Sequence[str], values: Sequence[str]) -> DataFrame | None:
         folders = self.batches(spark)
         if not folders:
@@ -97,7 +104,7 @@ def _aggregate_stream(aggregated: DataFrame, changelog: Changelog, checkpoint: s
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: changelog.write(df, batch_id))
+        .foreachBatch(named_batches(checkpoint, changelog.append_once))
     )
     return _start(writer, available_now).start()
 
@@ -154,14 +161,13 @@ def bank_alert_stream(
 
 
 def intake_batch(targets: IntakeTargets, results: AppendOnlyTable):
-    """The ``foreachBatch`` body of streaming intake.
+    """The body of streaming intake, for :func:`named_batches`.
 
     The micro-batch is cached once and fed to every write; each write is
     keyed by the batch id, so a replay after a failure skips what already
     committed and completes the rest."""
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
+    def process(batch: DataFrame, name: str) -> None:
         batch.persist()
         try:
             rows = run_intake(batch, targets, name)
@@ -184,7 +190,7 @@ def booking_intake_stream(
 ) -> StreamingQuery:
     """Continuous booking intake: validate, append, quarantine, alert."""
     requests = _reader(spark, REQUEST_SCHEMA, source, "parquet", max_files_per_trigger)
-    writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(intake_batch(targets, results))
+    writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(named_batches(checkpoint, intake_batch(targets, results)))
     return _start(writer, available_now).start()
 
 

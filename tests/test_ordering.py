@@ -58,10 +58,10 @@ def _brute(rows, grouped: bool):
     return sorted(out, key=lambda x: (x[0], x[4]))
 
 
-@pytest.mark.parametrize("single_task_rows,rows_per_partition", [(0, 4_000_000), (0, 37), (100_000, 4_000_000)])
+@pytest.mark.parametrize("rows_per_partition", [4_000_000, 37])
 @pytest.mark.parametrize("partitions", [1, 7, 23])
 @pytest.mark.parametrize("grouped", [False, True])
-def test_scan_matches_brute_force(spark, many_partitions, partitions, grouped, single_task_rows, rows_per_partition):
+def test_scan_matches_brute_force(spark, many_partitions, partitions, grouped, rows_per_partition):
     rows = _rows(partitions, 600)
     df = spark.createDataFrame(rows, SCHEMA).repartition(partitions)
     order = [F.col("ts").asc_nulls_last(), F.col("seq").asc()]
@@ -71,7 +71,6 @@ def test_scan_matches_brute_force(spark, many_partitions, partitions, grouped, s
         group=["grp"] if grouped else (),
         value="net",
         running="run",
-        single_task_rows=single_task_rows,
         rows_per_partition=rows_per_partition,
     )
     got = sorted(((r.seq, r.ts, r.grp, r.net, r.position, r.run) for r in got.collect()), key=lambda x: (x[0], x[4]))
@@ -94,8 +93,7 @@ def test_running_balance_laws(spark, many_partitions):
 
 def test_scan_of_empty_input(spark):
     empty = spark.createDataFrame([], SCHEMA)
-    for bound in (0, 100_000):
-        assert ordered_scan(empty, ledger_order(), value="net", running="run", single_task_rows=bound).count() == 0
+    assert ordered_scan(empty, ledger_order(), value="net", running="run").count() == 0
 
 
 def test_parallel_scan_splits_a_hot_group(spark, many_partitions):
@@ -104,7 +102,7 @@ def test_parallel_scan_splits_a_hot_group(spark, many_partitions):
     df = spark.createDataFrame(rows, SCHEMA).repartition(9)
     sorted_hot = df.where(F.col("grp") == "hot").orderBy("seq")
     assert sorted_hot.select(F.spark_partition_id()).distinct().count() > 1
-    got = ordered_scan(df, [F.col("seq").asc()], group=["grp"], value="net", running="run", single_task_rows=0)
+    got = ordered_scan(df, [F.col("seq").asc()], group=["grp"], value="net", running="run")
     hot = got.where(F.col("grp") == "hot")
     assert sorted(r.position for r in hot.collect()) == list(range(1, 4501))
     assert hot.agg(F.max("run")).first()[0] == Decimal("4500.00")
@@ -115,19 +113,18 @@ def test_scan_of_wide_sums(spark, many_partitions):
     big = Decimal("12345678901234567890.12")
     rows = [(i, big if i % 2 else -big / 2) for i in range(40)]
     df = spark.createDataFrame(rows, "seq long, v decimal(28,2)").repartition(5)
-    for bound in (0, 100_000):
-        got = ordered_scan(df, [F.col("seq").asc()], value="v", running="run", single_task_rows=bound)
-        run, want = {}, Decimal(0)
-        for seq, v in rows:
-            want += v
-            run[seq] = want
-        assert {r.seq: r.run for r in got.collect()} == run
+    got = ordered_scan(df, [F.col("seq").asc()], value="v", running="run")
+    run, want = {}, Decimal(0)
+    for seq, v in rows:
+        want += v
+        run[seq] = want
+    assert {r.seq: r.run for r in got.collect()} == run
 
 
 def test_descending_order_with_many_range_partitions(spark, many_partitions):
     rows = _rows(5, 400)
     df = spark.createDataFrame(rows, SCHEMA)
     order = [F.col("net").desc(), F.col("seq").asc()]
-    got = ordered_scan(df, order, single_task_rows=0, rows_per_partition=25)
+    got = ordered_scan(df, order, rows_per_partition=25)
     want = sorted(rows, key=lambda r: (-r[3], r[0]))
     assert [r.seq for r in got.orderBy("position").collect()] == [r[0] for r in want]
