@@ -139,7 +139,11 @@ def qualifying(postings: DataFrame) -> DataFrame:
     sizes = postings.groupBy("doc_id").agg(F.count(F.lit(1)).alias("tokens"))
     overlap = join_groups(led.select("doc_id", "token"), matrix, "token").groupBy("doc_id", "grp").agg(F.count(F.lit(1)).alias("shared"))
     visits = overlap.join(sizes, "doc_id").where(F.col("shared") >= least).select("grp", "doc_id")
-    return visits.unionByName(home.select("grp", "doc_id")).distinct()
+    visits = materialise(visits.unionByName(home.select("grp", "doc_id")).distinct(), "separate-groups")
+    # Groups are any partition. One whose leader also qualifies for an earlier
+    # group moves there with all its visitors, so that copies meet only once.
+    moved = visits.groupBy("doc_id").agg(F.min("grp").alias("next")).select(F.col("doc_id").alias("grp"), "next")
+    return join_groups(visits, moved, "grp", "left").select(F.coalesce("next", "grp").alias("grp"), "doc_id").distinct()
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
