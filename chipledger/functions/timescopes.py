@@ -104,6 +104,13 @@ def in_dates(ts: Column, start: dt.date, end: dt.date) -> Column:
     return ts_between(ts, first, after)
 
 
+def date_spellings(first: dt.date, days: int) -> list[str]:
+    """All sheet texts of ``days`` dates from ``first`` on: day and month each
+    with or without a leading zero."""
+    dates = [first + dt.timedelta(days=i) for i in range(days)]
+    return sorted({f"{date.day:{d}}.{date.month:{m}}.{date.year:04d}" for date in dates for d in ("d", "02d") for m in ("d", "02d")})
+
+
 def default_range(as_of: dt.datetime, days_back: int = 7) -> tuple[dt.date, dt.date]:
     """The default custom range: the ``days_back + 1`` dates up to today."""
     today = as_of.date()

@@ -16,19 +16,31 @@ from pyspark.sql import functions as F
 
 from ..functions import timescopes as ts_
 from ..functions.money import is_bank_action
+from ..schema import SESSION_CUTOFF_HOUR
 
 SCOPES = ("session", "all", "month", "range")
 
 
-def _with_partition_bounds(df: DataFrame, first: dt.datetime, after: dt.datetime) -> DataFrame:
-    """Add the matching ``book_month`` bounds when reading the month-partitioned
-    normalised store, so only the needed partitions are listed and read."""
-    if "book_month" not in df.columns:
-        return df
+#: Longest scope, in dates, that is also looked up by its date text.
+LISTED_DATES = 31
+
+
+def _narrowed(df: DataFrame, first: dt.datetime, after: dt.datetime, undated: bool = False) -> DataFrame:
+    """Read less for a scope whose exact ``ts`` filter follows.
+
+    The month-partitioned store lists only the scope's months, and the undated
+    partition if ``undated`` rows count. Exports are compared with every
+    spelling of the scope's dates, which Parquet can skip by and which spares
+    all other rows the parsing; undated rows have no spelling to look for."""
     last = (after - dt.timedelta(microseconds=1)).date()
-    return df.where(
-        F.col("book_month").between(F.lit(first.date().replace(day=1)), F.lit(last.replace(day=1)))
-    )
+    if "book_month" in df.columns:
+        month = F.col("book_month")
+        months = month.between(F.lit(first.date().replace(day=1)), F.lit(last.replace(day=1)))
+        return df.where(months | month.isNull() if undated else months)
+    days = (last - first.date()).days + 1
+    if undated or days > LISTED_DATES or "date_text" not in df.columns:
+        return df
+    return df.where(F.col("date_text").isin(ts_.date_spellings(first.date(), days)))
 
 
 def player_entries(ledger: DataFrame) -> DataFrame:
@@ -55,16 +67,14 @@ def roster_entries(ledger: DataFrame, roster: DataFrame) -> DataFrame:
 def current_session(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Bookings of the game session running at ``as_of`` (06:00 to 06:00)."""
     start, end = ts_.session_bounds(as_of)
-    scoped = ledger.where(ts_.in_current_session(F.col("ts"), as_of))
-    if as_of.hour >= 6:
-        return scoped
-    return _with_partition_bounds(scoped, start, end)
+    narrowed = _narrowed(ledger, start, end, undated=as_of.hour >= SESSION_CUTOFF_HOUR)
+    return narrowed.where(ts_.in_current_session(F.col("ts"), as_of))
 
 
 def current_month(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Bookings of the calendar month of ``as_of``; undated rows are out."""
     first, after = ts_.month_bounds(as_of)
-    return _with_partition_bounds(ledger.where(ts_.in_month(F.col("ts"), as_of)), first, after)
+    return _narrowed(ledger, first, after).where(ts_.in_month(F.col("ts"), as_of))
 
 
 def date_range(
@@ -81,7 +91,7 @@ def date_range(
     """
     start, end = ts_.chosen_range(as_of, start, end)
     first, after = ts_.date_bounds(start, end)
-    return _with_partition_bounds(ledger.where(ts_.in_dates(F.col("ts"), start, end)), first, after)
+    return _narrowed(ledger, first, after).where(ts_.in_dates(F.col("ts"), start, end))
 
 
 def single_day(ledger: DataFrame, day: dt.date) -> DataFrame:

@@ -122,13 +122,15 @@ def write_normalised(df: DataFrame, path: str) -> None:
     reports list and read only the months they need; undated rows land in the
     null partition.
 
-    Rows are sorted by time inside each task before writing, so Parquet
-    row-group statistics on ``ts`` also skip most of a month for day- or
-    session-sized scopes. No shuffle is added: each task writes its own rows,
-    one file per month it holds, so a busy month is spread over many tasks.
+    Rows are brought together by month first, so that files don't multiply
+    with the input's tasks; adaptive execution merges small months into one
+    task and splits busy ones over many. Rows are sorted by time inside each
+    task, so Parquet row-group statistics on ``ts`` also skip most of a month
+    for day- or session-sized scopes.
     """
     (
         df.withColumn(PARTITION_COLUMN, F.trunc(F.col("ts").cast("date"), "month"))
+        .hint("rebalance", PARTITION_COLUMN)
         .sortWithinPartitions(PARTITION_COLUMN, "ts", "seq")
         .write.mode("errorifexists")
         .partitionBy(PARTITION_COLUMN)

@@ -77,6 +77,41 @@ def test_scopes_prune_the_normalised_store(spark, scratch):
     assert sorted(r.seq for r in month.collect()) == [1, 2, 3, 4, 5]
 
 
+def test_date_scopes_reach_the_scan_of_an_export_as_text(spark, folder):
+    plan = _plan(reports.single_day(spark, folder, day="2025-03-01"))
+    assert plan.count("In(Datum, [01.03.2025,01.3.2025,1.03.2025,1.3.2025])") == 2
+
+
+def test_daytime_session_reads_its_month_and_the_undated_rows(spark, scratch):
+    import datetime as dt
+
+    from chipledger.operators import filters, normalize
+    from chipledger.sources.store import read_normalised, write_normalised
+
+    from . import edge
+
+    ledger = normalize.with_note(normalize.normalise(edge.export(spark)))
+    write_normalised(ledger, f"{scratch}/store")
+    noon = dt.datetime(2024, 3, 1, 12)
+    scoped = filters.current_session(read_normalised(spark, f"{scratch}/store"), noon)
+    assert "isnull(book_month" in _plan(scoped).split("PartitionFilters:")[1].split("\n")[0]
+    expected = [r.seq for r in filters.current_session(ledger, noon).collect()]
+    assert sorted(r.seq for r in scoped.collect()) == sorted(expected) and expected
+
+
+def test_stored_ledger_has_few_files(spark, scratch):
+    import glob
+
+    from chipledger.operators import normalize
+    from chipledger.sources.store import write_normalised
+
+    from . import edge
+
+    rows = [(i, f"1.{i % 12 + 1}.2024", "20:00", "Ann", "Einzahlung", "5") for i in range(600)]
+    write_normalised(normalize.normalise(edge.export(spark, rows).repartition(40)), f"{scratch}/store")
+    assert len(glob.glob(f"{scratch}/store/*/*.parquet")) == 12
+
+
 def test_reports_read_a_stored_ledger(spark, folder, scratch):
     from chipledger.plans import jobs
     from chipledger.sources.store import read_normalised
