@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parsing import number_text
-from ..schema import EXPECTED_WORKING, LEGACY_HEADERS, STORED_COLUMNS, WORKING_NAMES
+from ..schema import EXPECTED_WORKING, LEGACY_HEADERS, STORED_COLUMNS, STORED_SCHEMA, WORKING_NAMES
+from . import fs
+
+
+CSV_OPTIONS = {"header": True, "inferSchema": False, "multiLine": True, "escape": '"'}
 
 
 def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -26,16 +30,36 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(path)
-        )
+        return spark.read.options(**CSV_OPTIONS).csv(path)
     raise ValueError(f"unsupported export format: {fmt}")
 
 
+def stream_exports(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Export files as they arrive in a folder, under the current headers.
+
+    The first file there gives the column types. Parquet files may then use
+    either header spelling and leave columns out. CSV files must all have the
+    first one's header; another header stops the stream with an error.
+    """
+    landed = fs.matching(spark, f"{source}/*" if fs.is_dir(spark, source) else source)
+    files = [path for path in landed if not path.rsplit("/", 1)[-1].startswith(("_", "."))]
+    layout = read_export(spark, files[0], fmt).schema if files else STORED_SCHEMA
+    if fmt == "parquet":
+        absent = [name for name in [*STORED_COLUMNS, *LEGACY_HEADERS] if name not in layout.names]
+        layout = T.StructType([*layout.fields, *[T.StructField(n, T.LongType() if n == "seq" else T.StringType()) for n in absent]])
+    reader = spark.readStream.schema(layout).format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**CSV_OPTIONS, enforceSchema=False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.load(fs.stream_path(spark, source))
+    for old, new in LEGACY_HEADERS.items():
+        if old in raw.columns:
+            either = F.coalesce(new, old) if new in raw.columns else F.col(old)
+            raw = raw.withColumn(new, either).drop(old)
+    return raw.select(*[name for name in STORED_COLUMNS if name in raw.columns])
+
+
 def _field(df: DataFrame, name: str) -> T.StructField | None:
     for f in df.schema.fields:
         if f.name == name:

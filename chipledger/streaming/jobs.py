@@ -29,15 +29,14 @@ from ..functions.money import profit_of, total
 from ..functions.timescopes import session_date
 from ..operators import bookings, normalize
 from ..plans.jobs import IntakeTargets, run_intake
-from ..schema import REQUEST_SCHEMA, STORED_SCHEMA
+from ..schema import REQUEST_SCHEMA
 from ..sources import fs
+from ..sources.exports import stream_exports
 from ..sources.store import AppendOnlyTable
 
 
-def _reader(spark: SparkSession, schema, source: str, fmt: str, max_files_per_trigger: int | None):
-    reader = spark.readStream.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
+def _requests(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(REQUEST_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(fs.stream_path(spark, source))
@@ -62,9 +61,8 @@ def named_batches(checkpoint: str, write: Callable[[DataFrame, str], object]) ->
 
 
 def normalised_stream(spark: SparkSession, source: str, *, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving export files (current header layout) as normalised rows."""
-    raw = _reader(spark, STORED_SCHEMA, source, fmt, max_files_per_trigger)
-    return normalize.with_note(normalize.normalise(raw))
+    """Arriving export files, bound by header, as normalised rows."""
+    return normalize.with_note(normalize.normalise(stream_exports(spark, source, fmt, max_files_per_trigger)))
 
 
 def ledger_ingest_stream(
@@ -154,7 +152,7 @@ def bank_alert_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """One alert per accepted bank booking request, into an outbox table."""
-    requests = _reader(spark, REQUEST_SCHEMA, source, "parquet", max_files_per_trigger)
+    requests = _requests(spark, source, max_files_per_trigger)
     alerts = bookings.bank_alerts(bookings.accepted(bookings.validate_bookings(requests)))
     writer = alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _start(writer, available_now).start(outbox)
@@ -189,7 +187,7 @@ def booking_intake_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Continuous booking intake: validate, append, quarantine, alert."""
-    requests = _reader(spark, REQUEST_SCHEMA, source, "parquet", max_files_per_trigger)
+    requests = _requests(spark, source, max_files_per_trigger)
     writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(named_batches(checkpoint, intake_batch(targets, results)))
     return _start(writer, available_now).start()
 

@@ -84,6 +84,30 @@ def test_ingest_stream_restarts_without_loss_or_repeats(spark, scratch):
     assert out.where(F.col("seq") == 1).count() == 2
 
 
+def _streamed(spark, scratch, fmt):
+    streams.await_completion(
+        streams.ledger_ingest_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp", fmt=fmt, max_files_per_trigger=1)
+    )
+    return sorted((r.seq, r.account, r.action, r.net, r.ts) for r in spark.read.parquet(f"{scratch}/out").collect())
+
+
+def test_streamed_csv_is_bound_by_header(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w", encoding="utf-8") as out:
+        out.write("seq,Typ,Spieler,Betrag,Zeit,Datum\n1,Auszahlung,Ann,10,21:05,1.3.2024\n")
+    assert _streamed(spark, scratch, "csv") == [(1, "Ann", "Auszahlung", Decimal("-10.00"), dt.datetime(2024, 3, 1, 21, 5))]
+
+
+def test_streamed_parquet_has_either_header_spelling(spark, scratch):
+    _land(f"{scratch}/in", "a.parquet", [(1, "1.3.2024", "21:05", "Ann", "Auszahlung", "10")])
+    older = pq.read_table(f"{scratch}/in/a.parquet").rename_columns(
+        ["seq", "Datum", "Zeitstempel", "Name", "Aktion", "Betrag", "Notiz"]
+    )
+    pq.write_table(older.drop_columns("Notiz"), f"{scratch}/in/b.parquet")
+    row = (1, "Ann", "Auszahlung", Decimal("-10.00"), dt.datetime(2024, 3, 1, 21, 5))
+    assert _streamed(spark, scratch, "parquet") == [row, row]
+
+
 def test_session_profit_stream_counts_back_dated_rows(spark, scratch):
     landing = f"{scratch}/in"
     changelog = streams.Changelog(f"{scratch}/changes")
