@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregates, ranking, timeline
 from ..sources import tables
+from ..sources.fs import materialise
 from . import params
 from .reports import _as_of, load_ledger
 
@@ -44,9 +45,17 @@ def _shape(df: DataFrame, section: str, **columns) -> DataFrame:
     return df.select(*out)
 
 
-def overview_page(spark: SparkSession, source_dir: str) -> DataFrame:
+def _page_ledger(spark: SparkSession, source_dir: str, ledger: DataFrame | None) -> DataFrame:
+    """The ledger passed in, else the exports, read and parsed once and stored
+    for all sections of the page."""
+    if ledger is not None:
+        return ledger
+    return materialise(load_ledger(spark, source_dir).drop("date_text", "time_text", "Notiz"), "page-ledger")
+
+
+def overview_page(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
     """Bank balance, the live feed of the newest bookings and the top players."""
-    ledger = load_ledger(spark, source_dir)
+    ledger = _page_ledger(spark, source_dir, ledger)
     balance = _shape(aggregates.bank_balance(ledger), "balance", metric=F.lit("balance"), value="balance")
     feed = _shape(
         ranking.recent_entries(ledger, params.FEED_LENGTH),
@@ -70,11 +79,11 @@ def overview_page(spark: SparkSession, source_dir: str) -> DataFrame:
     return balance.unionByName(feed).unionByName(top)
 
 
-def statistics_page(spark: SparkSession, source_dir: str, scope: str = "session", as_of=None) -> DataFrame:
+def statistics_page(spark: SparkSession, source_dir: str, scope: str = "session", as_of=None, ledger: DataFrame | None = None) -> DataFrame:
     """Scoped profit ranking, balance timeline with its axis range, and the
     profiles of roster players (over all history, whatever the scope)."""
     when = _as_of(as_of)
-    ledger = load_ledger(spark, source_dir)
+    ledger = _page_ledger(spark, source_dir, ledger)
     ranked = _shape(
         ranking.profit_ranking(ledger, scope, when),
         "ranking",

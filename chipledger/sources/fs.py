@@ -8,6 +8,7 @@ temporary folder: scratch data lives under the cluster's checkpoint folder
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,8 +20,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
 
-    Only when the session names none, a folder under the session's warehouse
-    directory (shared storage on a cluster) is registered and used.
+    A local session that names none gets a folder under its warehouse
+    directory. On a cluster that could be another disk on every machine, so a
+    session without a shared folder is an error there.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
@@ -28,6 +30,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     fallback = f"{warehouse.rstrip('/')}/_chipledger_checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
@@ -47,10 +51,11 @@ def materialise(df, name: str):
     This cuts the lineage like a reliable checkpoint, in a single job: an RDD
     checkpoint first computes its input for the action and then computes it
     again to write the checkpoint files. The table is left in place for the
-    lazy readers of the returned DataFrame.
+    lazy readers of the returned DataFrame. All tables of an application lie in
+    one folder named by its id, which a storage rule can expire once it ended.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/chipledger-tables/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/chipledger-tables/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

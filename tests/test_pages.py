@@ -30,6 +30,12 @@ def test_overview_page(spark, folder):
     assert top == [(r["rank"], r.account, r.profit) for r in reports.leaderboard(spark, folder).orderBy("rank").collect()]
 
 
+@pytest.mark.parametrize("page", [pages.overview_page, pages.statistics_page])
+def test_pages_accept_a_ledger(spark, folder, page):
+    ledger = reports.load_ledger(spark, folder)
+    assert sorted(map(str, page(spark, folder, ledger=ledger).collect())) == sorted(map(str, page(spark, folder).collect()))
+
+
 def test_statistics_page(spark, folder):
     page = pages.statistics_page(spark, folder)
     ranking = {(r.position, r.account, r.value) for r in _section(page, "ranking").collect()}
