@@ -20,8 +20,12 @@ from ..sources.fs import materialise, workspace
 from ..streaming.jobs import Changelog, await_completion, named_batches
 from .scaling import join_groups
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lies on disk, and each partition's takes what it needs: preallocated
+#: files would take megabytes for every one, however little it holds.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 @F.pandas_udf(T.BinaryType())
@@ -59,15 +63,20 @@ def start_digest_state(spark: SparkSession, source: str, entries: Changelog, che
         .groupBy("text_sha256")
         .agg(F.max(F.struct("doc_id", "locator")).alias("newest"), F.count(F.lit(1)).alias("group_size"))
     )
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         return (
             state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(named_batches(checkpoint, entries.append_once)).trigger(availableNow=True).start()
         )
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
