@@ -9,8 +9,9 @@ The matrix holds some of the smallest n-gram hashes of a document, which are
 like a random sample of its n-grams. Of two short documents that share four
 fifths of their n-grams, one sampled token at least is common; of two long ones,
 none is with a chance of about 1e-11. Tokens from passages that many documents
-share are sampled only where a document has little else. Within an opened group,
-the smallest hashes are compared first, and whole sets only where those agree.
+share are sampled only where they make up most of a document. Within an opened
+group, the smallest hashes are compared first, and whole sets only where those
+agree.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ KEPT, SAMPLED = 96, 20
 #: A token of more documents than this is common, and the most tokens that may
 #: be; with more documents, a token must occur in more of them.
 COMMON, COMMON_TOKENS = 100, 1_000_000
+#: A document with a smaller share of rare tokens is sampled by its common ones
+#: too. Up to a fifth of its tokens may be its own, and those are rare: with
+#: twice as many rare ones, half of them are still shared with a near duplicate.
+RARE = 0.4
 #: Share of the smaller set of kept tokens that two documents must share. At a
 #: similarity of 0.8 it is 0.8 on average, and 0.5 is 7 deviations off.
 HOPEFUL = 0.5
@@ -102,8 +107,8 @@ def ngram_column(text: F.Column) -> F.Column:
 
 
 def sample(sketches: DataFrame) -> DataFrame:
-    """``token, doc_id``: the tokens by which a document is found, common ones
-    last. Any order that is the same for all documents gives the same links."""
+    """``token, doc_id``: the tokens by which a document is found, rare ones
+    first. A long document with few rare tokens is found by as many common ones."""
     counts = sketches.select(F.explode("tokens").alias("token")).groupBy("token").count()
     least = max(COMMON, KEPT * sketches.count() // COMMON_TOKENS)
     common = np.array(sorted(row["token"] for row in counts.where(F.col("count") > least).select("token").toLocalIterator()), dtype=np.int64)
@@ -112,7 +117,11 @@ def sample(sketches: DataFrame) -> DataFrame:
         ordered = []
         for own, size in zip(tokens, sizes, strict=True):
             often = np.isin(own, common, assume_unique=True) if len(common) else np.zeros(len(own), dtype=bool)
-            ordered.append(np.concatenate([own[~often], own[often]])[: min(SAMPLED, size // WORDS + 1)])
+            rare, shared, most = own[~often], own[often], min(SAMPLED, size // WORDS + 1)
+            if most == SAMPLED and len(rare) < RARE * len(own):
+                ordered.append(np.concatenate([rare[:most], shared[:most]]))
+            else:
+                ordered.append(np.concatenate([rare, shared])[:most])
         return pd.Series(ordered, index=tokens.index, dtype=object)
 
     chosen = F.pandas_udf(choose, T.ArrayType(T.LongType()))("tokens", "n")

@@ -44,5 +44,15 @@ def test_matches_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == brute_force(texts)
 
 
+def test_long_additions_to_a_text_that_many_share(spark):
+    """What all copies have in common is frequent; what one adds is not."""
+    hot = [f"w{i}" for i in range(250)]
+    texts = [" ".join([*hot, f"end{i}"]) for i in range(150)]
+    texts += [" ".join([*hot, *(f"own{i}x{j}" for j in range(55))]) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in ngram_join.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == brute_force(texts) == [(247, 0)] * 150 + [(301, 0)] * 40
+
+
 def test_no_documents(spark):
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
