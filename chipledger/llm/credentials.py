@@ -24,7 +24,7 @@ BASE = [
     ("hex", "", r"[0-9a-f]{32,}", 32),
 ]
 WEAK = [
-    ("key", "", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 40),
+    ("key", "", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 40),
     ("endpoint", "", r"""https?://[^\s"'<>]+""", 10),
 ]
 KINDS = [kind for kind, *_ in BASE + WEAK]
