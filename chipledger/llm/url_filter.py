@@ -21,7 +21,7 @@ from .scaling import join_groups
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 FEATURES = ["url_length", "host_length", "depth", "labels", "digit_ratio", "entropy", "parameters", "hyphens", "suffix_share", "suffix_hosts"]
-#: Labelled URLs that the trees learn from, about; more are sampled by hash.
+#: Labelled URLs per class that the trees learn from, about; more are sampled by hash.
 TRAINING_ROWS = 20_000
 
 
@@ -82,16 +82,18 @@ def lexical(pages: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS):
     """Fit boosted trees to rows with :data:`FEATURES` and ``label`` (1: block).
 
-    Classes weigh the same in all. Returns None unless both occur."""
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return None
-    rate = min(1.0, rows / sum(counts.values()))
-    weight = F.when(F.col("label") == 1, 1 / counts[1.0]).otherwise(1 / counts[0.0]) * sum(counts.values()) / 2
-    part = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(rate * 1_000_000)
-    sample = materialise(labelled.where(part).withColumn("weight", weight).select(*FEATURES, "label", "weight"), "url-sample")
-    if sample.select("label").distinct().count() < 2:
+    About ``rows`` of each class are drawn, and at least its first in the order
+    of hashes, so that a rare class is never missed. Classes weigh the same in
+    all. Returns None unless both occur."""
+    draw = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) / 1_000_000
+    classes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.min(draw).alias("first")).collect()
+    if len(classes) < 2:
         return None
+    by_class = lambda values: F.when(F.col("label") == 1, values[1.0]).otherwise(values[0.0])
+    part = draw <= by_class({r["label"]: max(r["first"], rows / r["n"]) for r in classes})
+    sample = materialise(labelled.where(part).select(*FEATURES, "label"), "url-sample")
+    drawn = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    sample = sample.withColumn("weight", by_class({label: sum(drawn.values()) / 2 / n for label, n in drawn.items()}))
     trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, seed=1)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(sample)
 

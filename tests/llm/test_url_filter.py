@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from chipledger.llm import url_filter
 
@@ -40,5 +41,18 @@ def test_trees_learn_from_labelled_urls(spark):
     assert sum((row["verdict"] == "block") == (row["label"] == 1) for row in verdicts) >= 190
 
 
+def test_a_rare_class_is_drawn(spark):
+    """Two made-up spam URLs among 3,000, and a sample of about 30 per class."""
+    rows = [(f"https://site.example.org/page/{i}", 0.0) for i in range(3000)]
+    rows += [(f"http://buy-cheap-{i}-now.example.org/?id={i}&ref={i}", 1.0) for i in range(2)]
+    urls = spark.createDataFrame(rows, "url string, label double")
+    url = F.col("url")
+    model = url_filter.train(url_filter.lexical(urls.withColumns({"host": url_filter.host(url), "path": url_filter.path(url)})), rows=30)
+    assert model is not None
+    pages = spark.createDataFrame([(1, rows[0][0]), (2, rows[-1][0])], "page_id long, url string")
+    verdicts = url_filter.judge(pages, [], [], labelled=urls).collect()
+    assert {row["page_id"]: row["verdict"] for row in verdicts} == {1: "allow", 2: "block"}
+
+
 def test_empty_table(spark):
     assert url_filter.judge(spark.createDataFrame([], "page_id long, url string"), **RULES).count() == 0
