@@ -47,6 +47,12 @@ def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
+@F.pandas_udf(T.BooleanType())
+def lettered(texts: pd.Series) -> pd.Series:
+    """:func:`has_letter` of a text column."""
+    return pd.Series([has_letter(text) for text in texts], index=texts.index, dtype=bool)
+
+
 def _hashed(texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Where each text begins in the joined bytes, and for each sequence length
     the bucket of the sequence at every byte."""
@@ -155,9 +161,10 @@ def fit(languages: list[str], texts: list[str]) -> Model:
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Fit a model to ``doc_id, text, lang``. Rows without a language or a
-    letter are left out, and about ``rows`` per language are drawn by hash."""
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    """Fit a model to ``doc_id, text, lang``. Rows without a language (null or
+    ``und``) or a letter are left out, and about ``rows`` per language are drawn
+    by hash. If none is left, the model has no families and tells no language."""
+    labelled = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
     counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return fit([], [])

@@ -17,9 +17,13 @@ from chipledger.sources.fs import materialise
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, for want of letters."""
+    """Drop documents in which no language can be told, for want of letters. If
+    no document names its language, there is none to tell, and letters decide."""
     small_batches(spark)
-    found = language_id.identify(F.col("text"), language_id.train(docs))
+    model = language_id.train(docs)
+    if not model.families:
+        return docs.where(language_id.lettered("text"))
+    found = language_id.identify(F.col("text"), model)
     return docs.where(found["lang"] != language_id.UNKNOWN)
 
 

@@ -1,5 +1,7 @@
 """The stages on invented documents."""
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -16,3 +18,10 @@ def test_stages_keep_what_is_clean(spark):
         kept.append(sorted({row["doc_id"] for row in docs.collect()}))
     assert kept == [[0, 1, 2, 3, 4, 5, 10, 11], [1, 2, 3, 4, 5, 10, 11], *[[1, 2, 3, 4, 5, 10]] * 3]
     assert all(row["intact"] for row in docs.collect())
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_documents_without_languages_stay(spark, lang):
+    texts = ["some words", "слова", "123 456", "", None]
+    docs = spark.createDataFrame([(i, text, lang) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(row["doc_id"] for row in corpus_pipeline.keep_readable(spark, docs, "").collect()) == [0, 1]
