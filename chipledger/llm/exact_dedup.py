@@ -84,8 +84,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns one row per document: ``doc_id, keep_id`` (the largest id of the
     group), ``group_size, kept, text_sha256``. Null texts count as empty, and
-    empty texts are equal to each other. Ids must be unique and not null;
-    other columns are not read. An empty table gives an empty result.
+    empty texts are equal to each other. Ids may repeat or be null: every row
+    counts, and the rows of a group that have its largest id are all ``kept``;
+    null is below every id. Other columns are not read. An empty table gives an
+    empty result.
     """
     spark = docs.sparkSession
     home = workspace(spark, "exact-dedup")
@@ -97,14 +99,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     state = entries.current(spark, ["text_sha256"], ["newest", "group_size"])
     if state is None:
         return _verdicts(seen.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)}))
-    hits = state.where("group_size > 1").select("text_sha256")
-    suspects = materialise(join_groups(seen, hits, "text_sha256"), "digest-hits")
+    hits = materialise(state.where("group_size > 1").select("text_sha256"), "digest-hits")
 
     # Grouping by the text itself compares all its bytes, and copies within a
     # task merge before the shuffle.
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
+    text = F.col(text_col)
+    texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("_text"), normal_digest(text).alias("text_sha256"))
     same = (
-        texts.join(suspects, "doc_id").withColumn("_text", normal_bytes("_text"))
+        join_groups(texts, hits, "text_sha256").withColumn("_text", normal_bytes("_text"))
         .groupBy("text_sha256", "_text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
     groups = materialise(same.drop("_text"), "equal-texts")
@@ -119,6 +121,6 @@ def _verdicts(grouped: DataFrame) -> DataFrame:
         "doc_id",
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (keep == F.col("doc_id")).alias("kept"),
+        keep.eqNullSafe(F.col("doc_id")).alias("kept"),
         "text_sha256",
     )

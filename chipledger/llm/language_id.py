@@ -169,7 +169,8 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     if not counts:
         return fit([], [])
     rates = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, rows / r["count"]))])
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    draw = F.pmod(key, F.lit(1_000_000)) / 1_000_000
     sample = [r for r in labelled.where(draw < rates[F.col("lang")]).orderBy("doc_id").select("lang", "text").collect() if has_letter(r["text"])]
     return fit([r["lang"] for r in sample], [r["text"] for r in sample])
 

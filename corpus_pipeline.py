@@ -2,7 +2,7 @@
 
 Each stage takes the documents its predecessor kept and is stored before the
 next one starts, so that lost executors repeat one stage at most. ``run`` goes
-through all of them.
+through all of them. Ids may repeat or be null.
 """
 
 from __future__ import annotations
@@ -12,10 +12,20 @@ from pyspark.sql import functions as F
 
 from chipledger.llm import exact_dedup, language_id, mixing, ngram_join, pieces
 from chipledger.llm.queries import piece_model, table
-from chipledger.llm.scaling import small_batches
+from chipledger.llm.scaling import join_groups, small_batches
 from chipledger.sources.fs import materialise
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the id of a document, or a hash of id and text if the id is
+    null or repeated. The hashes begin at 2**62, above usual ids."""
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    marked = join_groups(docs, materialise(repeated, "repeated-ids"), "doc_id", "left")
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    own = F.col("doc_id").isNotNull() & F.col("_rows").isNull()
+    return marked.withColumn("_key", F.when(own, F.col("doc_id")).otherwise(hashed)).drop("_rows")
+
+
 def keep_readable(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in which no language can be told, for want of letters. If
     no document names its language, there is none to tell, and letters decide."""
@@ -28,25 +38,36 @@ def keep_readable(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the newest of each set of exact copies."""
+    """Keep the newest of each set of exact copies. If its row is repeated, the
+    largest by all columns stays."""
     small_batches(spark)
-    copies = exact_dedup.exact_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copied = exact_dedup.exact_duplicates(docs).where("group_size > 1").groupBy(F.col("text_sha256").alias("_digest"))
+    groups = materialise(copied.agg(F.max("keep_id").alias("_newest"), F.count_if("kept").alias("_rows")), "copied-texts")
+    rows = join_groups(docs.withColumn("_digest", exact_dedup.normal_digest("text")), groups, "_digest", "left")
+    rows = rows.where(F.col("_rows").isNull() | F.col("doc_id").eqNullSafe(F.col("_newest")))
+    if not groups.where("_rows > 1").take(1):
+        return rows.select(docs.columns)
+    repeated = rows.where("_rows > 1").groupBy("_digest").agg(F.max(F.struct(*docs.columns)).alias("_row"))
+    return rows.where("coalesce(_rows, 1) = 1").select(docs.columns).unionByName(repeated.select("_row.*"))
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of each class of near duplicates."""
     small_batches(spark)
-    copies = ngram_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    copies = ngram_join.near_duplicates(rows, "_key").where("doc_id <> component_id").select(F.col("doc_id").alias("_key"))
+    return rows.join(copies, "_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Bring the sources to their target weights. A document that the mix takes
     twice is there twice; one that it takes in part stays whole."""
-    taken, _ = mixing.mix(mixing.sized(docs))
-    copies = taken.where("taken > 0").select("doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    rows = keyed(docs)
+    taken, _ = mixing.mix(mixing.sized(rows, "_key"))
+    copies = taken.where("taken > 0").select(
+        F.col("doc_id").alias("_key"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_copies")
+    )
+    repeated = rows.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(docs.columns)
 
 

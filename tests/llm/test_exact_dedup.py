@@ -22,6 +22,13 @@ def test_groups_equal_texts(spark):
         assert (row["keep_id"], row["group_size"], row["kept"]) == (keep, len(groups[text]), row["doc_id"] == keep)
 
 
+def test_ids_repeated_or_missing(spark):
+    rows = [(7, "Same"), (7, "same"), (7, "other"), (5, "same"), (None, "same"), (None, "alone"), (None, "both"), (None, "both")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sizes = sorted((row["group_size"], row["doc_id"] or 0, row["keep_id"] or 0, row["kept"]) for row in found)
+    assert sizes == [(1, 0, 0, True), (1, 7, 7, True), *[(2, 0, 0, True)] * 2, (4, 0, 7, False), (4, 5, 7, False), *[(4, 7, 7, True)] * 2]
+
+
 def test_empty_table(spark):
     assert exact_dedup.exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

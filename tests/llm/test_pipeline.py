@@ -1,5 +1,7 @@
 """The stages on invented documents."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -25,3 +27,23 @@ def test_documents_without_languages_stay(spark, lang):
     texts = ["some words", "слова", "123 456", "", None]
     docs = spark.createDataFrame([(i, text, lang) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
     assert sorted(row["doc_id"] for row in corpus_pipeline.keep_readable(spark, docs, "").collect()) == [0, 1]
+
+
+def test_repeated_and_missing_ids(spark):
+    """Rows delivered three times count once; other texts with the same id or none stay."""
+    text = lambda i: " ".join(f"word{chr(97 + i)}{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(120))
+    rows = [(7, text(0))] * 3 + [(7, text(1)), (7, text(2)), (None, text(3)), (None, text(3)), (None, text(4)), (None, text(0)), (8, text(5))]
+    rows += [(9, text(1) + " more")]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in rows], "doc_id long, text string, lang string, source string")
+    kept = lambda: sorted(((row["doc_id"], row["text"]) for row in docs.collect()), key=lambda row: row[1])
+    docs = corpus_pipeline.keep_distinct(spark, docs, "")
+    distinct = [(7, text(0)), (7, text(1)), (9, text(1) + " more"), (7, text(2)), (None, text(3)), (None, text(4)), (8, text(5))]
+    assert kept() == distinct
+    docs = spark.createDataFrame(docs.collect(), docs.schema)
+    docs = corpus_pipeline.keep_dissimilar(spark, docs, "")
+    left = kept()
+    assert len(left) == 6 and set(left) < set(distinct) and {(7, text(0)), (7, text(2))} < set(left)
+    docs = spark.createDataFrame(docs.collect(), docs.schema)
+    docs = corpus_pipeline.mix_sources(spark, docs, "")
+    mixed = Counter(kept())
+    assert set(mixed) == set(left) and sum(mixed.values()) == 9  # one and a half times the words
