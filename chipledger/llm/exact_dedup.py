@@ -99,14 +99,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     state = entries.current(spark, ["text_sha256"], ["newest", "group_size"])
     if state is None:
         return _verdicts(seen.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)}))
-    hits = materialise(state.where("group_size > 1").select("text_sha256"), "digest-hits")
+    # A short hash of the digest keeps the table of hits small. A text that it
+    # lets through by chance is a group of its own below.
+    short = F.xxhash64("text_sha256").alias("_short")
+    hits = materialise(state.where("group_size > 1").select(short).distinct(), "digest-hits")
 
     # Grouping by the text itself compares all its bytes, and copies within a
     # task merge before the shuffle.
     text = F.col(text_col)
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("_text"), normal_digest(text).alias("text_sha256"))
     same = (
-        join_groups(texts, hits, "text_sha256").withColumn("_text", normal_bytes("_text"))
+        texts.withColumn("_short", short).join(hits, "_short", "left_semi").withColumn("_text", normal_bytes("_text"))
         .groupBy("text_sha256", "_text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
     groups = materialise(same.drop("_text"), "equal-texts")
