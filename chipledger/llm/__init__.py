@@ -12,9 +12,12 @@ Each module holds one operator that takes and returns DataFrames:
 * ``url_filter``    URL allow and block verdicts
 * ``exact_dedup``   exact duplicates with streaming state
 * ``vector_dedup``  near-duplicate embeddings
+* ``vector_search`` exact top-k search by inner product
+* ``centroids``     clusters around centroids
+* ``filter_audit``  what quality filters remove, in every order
 
-``queries`` applies them to a folder of tables. ``scaling`` and ``components``
-hold what several of them share.
+``queries`` applies them to a folder of tables. ``scaling``, ``components`` and
+``vectors`` hold what several of them share.
 """
 
 import sys

@@ -12,7 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.fs import materialise, workspace
-from . import credentials, exact_dedup, language_id, mixing, ngram_join, pieces, token_counts, url_filter, vector_dedup, warc
+from . import (
+    centroids,
+    credentials,
+    exact_dedup,
+    filter_audit,
+    language_id,
+    mixing,
+    ngram_join,
+    pieces,
+    token_counts,
+    url_filter,
+    vector_dedup,
+    vector_search,
+    warc,
+)
 from .scaling import small_batches
 
 
@@ -120,3 +134,19 @@ def warc_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classes of documents that share most of their word 5-grams."""
     return ngram_join.near_duplicates(table(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = table(spark, source_dir, "embeddings")
+    return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings in eight clusters."""
+    return centroids.cluster(table(spark, source_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the quality filters remove per language, in each order."""
+    return filter_audit.audit_filters(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
