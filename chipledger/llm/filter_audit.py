@@ -28,13 +28,13 @@ FILTERS = "ABCDE"
 COPY = 16
 
 STEPS = """
-WITH RECURSIVE sequences (steps, filter, earlier, applied, mask, removed, redundant) AS (
-    SELECT '', '', 0, 0, mask, false, false FROM {masks}
+WITH RECURSIVE sequences (steps, filter, earlier, applied, letters, mask, removed, redundant) AS (
+    SELECT '', '', 0, 0, letters, mask, false, false FROM {masks}
     UNION ALL
-    SELECT steps || letter, letter, applied, applied | bit, mask,
+    SELECT steps || letter, letter, applied, applied | bit, letters, mask,
            mask & bit <> 0 AND mask & applied = 0,
            mask & bit <> 0 AND mask & applied <> 0
-    FROM sequences JOIN {letters} ON applied & bit = 0
+    FROM sequences LATERAL VIEW inline(filter(letters, one -> applied & one.bit = 0)) unused AS letter, bit
 )
 SELECT part, steps, filter,
        sum(if(mask & applied = 0, documents, 0)) AS kept,
@@ -103,9 +103,9 @@ def audit(cells: DataFrame) -> DataFrame:
     the removed. ``shapley`` is what the step's filter removes, summed over all
     orders. A part without documents has no rows."""
     spark = cells.sparkSession
-    letters = spark.createDataFrame([(letter, 1 << bit) for bit, letter in enumerate(FILTERS)], "letter string, bit int")
-    masks = spark.range(1 << len(FILTERS)).select(F.col("id").cast("int").alias("mask"))
-    sequences = spark.sql(STEPS, letters=letters, masks=masks, cells=cells)
+    letters = F.array(*[F.struct(F.lit(letter).alias("letter"), F.lit(1 << bit).alias("bit")) for bit, letter in enumerate(FILTERS)])
+    masks = spark.range(1 << len(FILTERS)).select(F.col("id").cast("int").alias("mask"), letters.alias("letters"))
+    sequences = spark.sql(STEPS, masks=masks, cells=cells)
     orders = spark.createDataFrame([("".join(order),) for order in permutations(FILTERS)], "filter_order string")
     steps = orders.select("filter_order", F.explode(F.sequence(F.lit(1), F.lit(len(FILTERS)))).alias("step"))
     steps = steps.withColumn("steps", F.expr("substring(filter_order, 1, step)"))
