@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -54,8 +57,36 @@ def materialise(df, name: str):
     lazy readers of the returned DataFrame. All tables of an application lie in
     one folder named by its id, which a storage rule can expire once it ended.
     """
+    return _write_table(df, name, _open_blocks.get()[-1:])
+
+
+#: Paths of the tables written in each open :func:`temporary_tables`, the
+#: innermost block last. Every thread has its own blocks.
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable]:
+    """Remove the tables that :func:`materialise` writes in this block when it
+    ends. What is read afterwards must be stored with the function given, as
+    ``keep(df, name)``; such a table lasts as long as the block around this one,
+    or for good."""
+    around, written = _open_blocks.get(), []
+    token = _open_blocks.set((*around, written))
+    try:
+        yield lambda df, name: _write_table(df, name, around[-1:])
+    finally:
+        _open_blocks.reset(token)
+        for path in written:
+            fs, hpath = _fs_and_path(spark, path)
+            fs.delete(hpath, True)
+
+
+def _write_table(df, name: str, block: tuple[list[str], ...]):
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/chipledger-tables/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    for written in block:
+        written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
