@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.fs import materialise
+from ..sources.fs import materialise, temporary_tables
 from .components import connected_components
 from .scaling import join_groups, sorted_groups
 
@@ -217,7 +217,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     link with nothing. Ids must be unique; only the two columns are read. Large
     groups are compared in pairs of blocks, each pair in its own task.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    with temporary_tables(docs.sparkSession) as keep:
+        return keep(_classes(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))), "near-duplicates")
+
+
+def _classes(texts: DataFrame) -> DataFrame:
     sketches = materialise(texts.select("doc_id", sketch_column(F.col("text")).alias("s")).select("doc_id", "s.*"), "ngram-sketches")
     classes = sketches.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
     members = materialise(join_groups(sketches.select("doc_id", "n", "same"), classes, "same", "left").select("doc_id", "n", "first"), "equal-sets")
