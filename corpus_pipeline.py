@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 from chipledger.llm import exact_dedup, language_id, mixing, ngram_join, pieces
 from chipledger.llm.queries import piece_model, table
 from chipledger.llm.scaling import join_groups, small_batches
-from chipledger.sources.fs import materialise
+from chipledger.sources.fs import materialise, temporary_tables
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Add ``_key``: the id of a document, or a hash of id and text if the id is
-    null or repeated. The hashes begin at 2**62, above usual ids."""
-    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-    marked = join_groups(docs, materialise(repeated, "repeated-ids"), "doc_id", "left")
-    hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    own = F.col("doc_id").isNotNull() & F.col("_rows").isNull()
-    return marked.withColumn("_key", F.when(own, F.col("doc_id")).otherwise(hashed)).drop("_rows")
+    """``doc`` (all columns of a document) and ``key``: its id, or a hash of id
+    and text if the id is null or repeated. The hashes begin at 2**62, above
+    usual ids."""
+    doc_id = F.col("doc_id")
+    repeated = docs.where(doc_id.isNotNull()).groupBy(doc_id.alias("id")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    rows = docs.select(F.struct("*").alias("doc"), doc_id.alias("id"))
+    marked = join_groups(rows, materialise(repeated, "repeated-ids"), "id", "left")
+    hashed = F.xxhash64("id", "doc.text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return marked.select("doc", F.when(F.col("id").isNotNull() & F.col("rows").isNull(), F.col("id")).otherwise(hashed).alias("key"))
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -41,34 +43,42 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
     """Keep the newest of each set of exact copies. If its row is repeated, the
     largest by all columns stays."""
     small_batches(spark)
-    copied = exact_dedup.exact_duplicates(docs).where("group_size > 1").groupBy(F.col("text_sha256").alias("_digest"))
-    groups = materialise(copied.agg(F.max("keep_id").alias("_newest"), F.count_if("kept").alias("_rows")), "copied-texts")
-    rows = join_groups(docs.withColumn("_digest", exact_dedup.normal_digest("text")), groups, "_digest", "left")
-    rows = rows.where(F.col("_rows").isNull() | F.col("doc_id").eqNullSafe(F.col("_newest")))
-    if not groups.where("_rows > 1").take(1):
-        return rows.select(docs.columns)
-    repeated = rows.where("_rows > 1").groupBy("_digest").agg(F.max(F.struct(*docs.columns)).alias("_row"))
-    return rows.where("coalesce(_rows, 1) = 1").select(docs.columns).unionByName(repeated.select("_row.*"))
+    groups = exact_dedup.exact_duplicates(docs).where("group_size > 1").groupBy(F.col("text_sha256").alias("digest"))
+    groups = materialise(groups.agg(F.max("keep_id").alias("newest"), F.count_if("kept").alias("rows")), "copied-texts")
+    # A table of short hashes is small enough to be sent to all tasks for longer,
+    # and spares the shuffle of the texts that have no copies.
+    short = F.xxhash64("digest").alias("short")
+    hits = materialise(groups.select(short).distinct(), "copied-hashes")
+    rows = docs.select(F.struct("*").alias("doc"), exact_dedup.normal_digest("text").alias("digest")).withColumn("short", short)
+    single = rows.join(hits, "short", "left_anti").select("doc.*")
+    copied = join_groups(rows.join(hits, "short", "left_semi"), groups, "digest", "left")
+    copied = copied.where(F.col("rows").isNull() | F.col("doc.doc_id").eqNullSafe(F.col("newest")))
+    kept = single.unionByName(copied.where("coalesce(rows, 1) = 1").select("doc.*"))
+    if groups.where("rows > 1").take(1):
+        repeated = copied.where("rows > 1").groupBy("digest").agg(F.max("doc").alias("doc"))
+        kept = kept.unionByName(repeated.select("doc.*"))
+    return kept
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of each class of near duplicates."""
     small_batches(spark)
     rows = keyed(docs)
-    copies = ngram_join.near_duplicates(rows, "_key").where("doc_id <> component_id").select(F.col("doc_id").alias("_key"))
-    return rows.join(copies, "_key", "left_anti").select(docs.columns)
+    classes = ngram_join.near_duplicates(rows.select("key", "doc.text"), "key")
+    copies = materialise(classes.where("doc_id <> component_id").select(F.col("doc_id").alias("key")), "near-copies")
+    return rows.join(copies, "key", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Bring the sources to their target weights. A document that the mix takes
     twice is there twice; one that it takes in part stays whole."""
     rows = keyed(docs)
-    taken, _ = mixing.mix(mixing.sized(rows, "_key"))
+    taken, _ = mixing.mix(mixing.sized(rows.select("key", "doc.text", "doc.source"), "key"))
     copies = taken.where("taken > 0").select(
-        F.col("doc_id").alias("_key"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_copies")
+        F.col("doc_id").alias("key"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("copies")
     )
-    repeated = rows.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(docs.columns)
+    repeated = rows.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("doc.*")
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -93,5 +103,6 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """All stages over the table ``documents`` of a folder."""
     docs = table(spark, source_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, source_dir), name)
+        with temporary_tables(spark) as keep:
+            docs = keep(stage(spark, docs, source_dir), name)
     return docs
