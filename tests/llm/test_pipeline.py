@@ -47,3 +47,15 @@ def test_repeated_and_missing_ids(spark):
     docs = corpus_pipeline.mix_sources(spark, docs, "")
     mixed = Counter(kept())
     assert set(mixed) == set(left) and sum(mixed.values()) == 9  # one and a half times the words
+
+
+def test_columns_of_any_name_pass_through(spark):
+    """Columns named like those that the stages add keep their values."""
+    text = lambda i: " ".join(f"word{chr(97 + i)}{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(120))
+    rows = [(i, text(i % 3), "en", "web", *[f"own {i}"] * 6) for i in range(4)]
+    columns = ["doc", "key", "digest", "rows", "copies", "id"]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {', '.join(f'{c} string' for c in columns)}")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        docs = spark.createDataFrame(docs.collect(), docs.schema)
+    assert {tuple(row) for row in docs.collect()} == set(rows[1:])
