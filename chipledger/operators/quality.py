@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.money import profit_of
+from ..sources.fs import materialise
+from .ordering import ordered_scan
 
 
 def name_key_udf():
@@ -67,3 +69,28 @@ def double_entries(ledger: DataFrame) -> DataFrame:
     return bookings.join(repeated, cond, "inner").select(
         "seq", "ts", "account", "action", "amount", F.col("entries").cast("long")
     )
+
+
+def typical_amounts(bookings: DataFrame) -> DataFrame:
+    """``account, typical``: the exact median of each account's amounts.
+
+    Equal amounts are counted first, and the counts are summed up in order by a
+    parallel scan, so a player with a large share of all bookings takes no task
+    of its own."""
+    counts = bookings.groupBy("account", "amount").agg(F.count(F.lit(1)).cast("decimal(18,2)").alias("rows"))
+    upto = materialise(ordered_scan(counts, [F.col("amount")], group=["account"], value="rows", position=None, running="upto"), "amount-counts")
+    rows = upto.groupBy("account").agg(F.max("upto").alias("all"))
+    middle = lambda reached: F.min(F.when(reached, F.col("amount")))
+    middles = upto.join(materialise(rows, "account-rows"), "account").groupBy("account").agg(
+        middle(2 * F.col("upto") >= F.col("all")).alias("lower"), middle(2 * F.col("upto") > F.col("all")).alias("upper")
+    )
+    return middles.select("account", ((F.col("lower") + F.col("upper")) / 2).cast("decimal(20,3)").alias("typical"))
+
+
+def amount_slips(ledger: DataFrame, factor: int = 10) -> DataFrame:
+    """Bookings of at least ``factor`` times their account's typical amount, as
+    a slipped decimal point would give. Only amounts that parsed and are above
+    zero count."""
+    bookings = ledger.where(F.col("account").isNotNull() & F.col("amount_ok") & (F.col("amount") > 0)).select("seq", "account", "action", "amount")
+    typical = materialise(typical_amounts(bookings), "typical-amounts")
+    return bookings.join(typical, "account").where(F.col("amount") >= factor * F.col("typical")).select("seq", "account", "action", "amount", "typical")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.encoding import PURPOSE_PREFIX, QR_SERVICE_URL, epc_payload, payment_link
-from ..functions.money import total
+from ..functions.money import profit_of, total
+from ..sources.fs import materialise
 from . import filters
 
 
@@ -66,3 +67,28 @@ def settlement_by_day(ledger: DataFrame, roster: DataFrame, tolerance: str = "0.
     return debts.join(active_days, "day", "left_semi").select(
         "day", "account", total(F.col("_net")).alias("owed")
     )
+
+
+def missed_bookings(ledger: DataFrame, roster: DataFrame, days: int = 2) -> DataFrame:
+    """Bookings of roster players that no settlement showed, because they were
+    typed in ``days`` or more dates after their own.
+
+    A booking is as late as the latest date among all bookings with its number
+    or a smaller one. So it is late from the number on under which a date that
+    far ahead first appeared. That number is found per calendar date, which
+    leaves a table of dates for the window instead of the ledger.
+    """
+    day = F.to_date("ts")
+    dated = ledger.where(F.col("ts").isNotNull())
+    first = dated.groupBy(day.alias("day")).agg(F.min("seq").alias("first_seq"))
+    ahead = Window.orderBy(F.unix_date("day").desc()).rangeBetween(Window.unboundedPreceding, -days)
+    late = materialise(first.select("day", F.min("first_seq").over(ahead).alias("late_from")), "late-numbers")
+    missed = dated.withColumn("day", day).join(late, "day").where("seq >= late_from").drop("late_from")
+    return filters.roster_entries(missed, roster)
+
+
+def missed_totals(missed: DataFrame) -> DataFrame:
+    """What each account still owes (negative) or is owed for missed bookings."""
+    return missed.groupBy("account").agg(
+        F.count(F.lit(1)).alias("bookings"), F.min("day").alias("first_day"), F.max("day").alias("last_day"), profit_of(F.sum("net")).alias("profit")
+    )

@@ -123,3 +123,12 @@ def settlement_run(spark: SparkSession, source_dir: str, as_of=None, ledger: Dat
     outbox.append(links.select("account", "owed", "payload", "link"))
     stored = outbox.read(spark)
     return stored.select("account", "owed", "payload", "link")
+
+
+def missed_settlements(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    """Bookings typed in too late for any settlement to show, written to a review
+    table; returns what each roster player still owes or is owed for them."""
+    ledger = ledger if ledger is not None else reports.load_ledger(spark, source_dir)
+    review = AppendOnlyTable(fs.workspace(spark, "missed-bookings"))
+    review.append(settlement.missed_bookings(ledger, tables.read_roster(spark, source_dir)))
+    return settlement.missed_totals(review.read(spark))

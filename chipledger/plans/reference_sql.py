@@ -343,6 +343,75 @@ FROM requests""",
 }
 REPORTS["booking_intake_stream"] = REPORTS["booking_intake"]
 
+# Debts and profits of a session as intervals; every overlap is a payment.
+REPORTS["session_transfers"] = """
+SELECT * FROM (
+    WITH results AS (
+        SELECT session_date, account, -sum(net) AS profit FROM sessions
+        WHERE ts IS NOT NULL AND account IN (SELECT account FROM roster) GROUP BY ALL
+    ),
+    amounts AS (
+        SELECT session_date, account, profit < 0 AS pays, abs(profit) AS amount FROM results WHERE profit < -0.01 OR profit > 0
+    ),
+    sums AS (
+        SELECT session_date, coalesce(sum(amount) FILTER (pays), 0) AS paid, coalesce(sum(amount) FILTER (NOT pays), 0) AS won
+        FROM amounts GROUP BY session_date
+    ),
+    spans AS (
+        SELECT session_date, account, pays, amount,
+               sum(amount) OVER (PARTITION BY session_date, pays ORDER BY amount DESC, account ROWS UNBOUNDED PRECEDING) AS upto
+        FROM amounts
+        UNION ALL
+        SELECT session_date, NULL, paid < won, abs(paid - won), greatest(paid, won) FROM sums WHERE paid <> won
+    )
+    SELECT d.session_date, d.account AS payer, w.account AS payee,
+           CAST(least(d.upto, w.upto) - greatest(d.upto - d.amount, w.upto - w.amount) AS DECIMAL(28,2)) AS amount
+    FROM spans d JOIN spans w ON d.session_date = w.session_date AND d.pays AND NOT w.pays
+         AND d.upto - d.amount < w.upto AND w.upto - w.amount < d.upto
+)"""
+
+REPORTS["missed_settlements"] = """
+SELECT account, count(*) AS bookings, min(CAST(ts AS DATE)) AS first_day, max(CAST(ts AS DATE)) AS last_day,
+       CAST(-sum(net) AS DECIMAL(28,2)) AS profit
+FROM (SELECT *, max(CAST(ts AS DATE)) OVER (ORDER BY seq RANGE UNBOUNDED PRECEDING) AS entry_day FROM ledger)
+WHERE CAST(ts AS DATE) <= entry_day - 2 AND account IN (SELECT account FROM roster)
+GROUP BY account"""
+
+REPORTS["amount_slips"] = """
+SELECT seq, account, action, amount, CAST(typical AS DECIMAL(20,3)) AS typical
+FROM (SELECT * FROM ledger WHERE account IS NOT NULL AND amount_ok AND amount > 0)
+JOIN (SELECT account, CAST(sum(amount) FILTER (place = (n + 1) // 2) + sum(amount) FILTER (place = n // 2 + 1) AS DECIMAL(20,2)) * 0.5 AS typical
+      FROM (SELECT account, amount, row_number() OVER (PARTITION BY account ORDER BY amount) AS place,
+                   count(*) OVER (PARTITION BY account) AS n
+            FROM ledger WHERE account IS NOT NULL AND amount_ok AND amount > 0)
+      GROUP BY account) USING (account)
+WHERE amount >= 10 * typical"""
+
+# Runs by counting the changes before each session.
+REPORTS["player_form"] = """
+SELECT * FROM (
+    WITH ordered AS (
+        SELECT account, session_date, profit, profit >= 0 AS gain,
+               row_number() OVER w AS place, sum(profit) OVER w AS total,
+               coalesce(lag(profit >= 0) OVER w <> (profit >= 0), false) AS turned
+        FROM session_profit WHERE account IN (SELECT account FROM roster)
+        WINDOW w AS (PARTITION BY account ORDER BY session_date)
+    ),
+    numbered AS (
+        SELECT *, sum(turned::INT) OVER (PARTITION BY account ORDER BY place) AS run FROM ordered
+    ),
+    runs AS (SELECT account, run, gain, count(*) AS length FROM numbered GROUP BY ALL),
+    falls AS (
+        SELECT b.account, max(greatest(0, coalesce(a.total, 0)) - b.total) AS fall
+        FROM ordered b LEFT JOIN ordered a ON a.account = b.account AND a.place < b.place GROUP BY b.account
+    )
+    SELECT account, CAST(sum(length) AS BIGINT) AS sessions,
+           coalesce(max(length) FILTER (gain), 0) AS longest_gain, coalesce(max(length) FILTER (NOT gain), 0) AS longest_loss,
+           max_by(CASE WHEN gain THEN length ELSE -length END, run) AS current_run,
+           CAST(greatest(0, max(fall)) AS DECIMAL(28,2)) AS deepest_fall
+    FROM runs JOIN falls USING (account) GROUP BY account
+)"""
+
 # Round trip: accepted bookings appended to the current export, normalised.
 APPEND_ROUNDTRIP = """
 SELECT seq, date_text, time_text, account, action, amount, net, ts, amount_ok, ts_ok, Notiz FROM current_ledger

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timescopes import as_date, as_datetime
-from ..operators import aggregates, bookings, filters, normalize, quality, ranking, rows, settlement, timeline
+from ..operators import aggregates, bookings, filters, form, normalize, quality, ranking, rows, settlement, timeline, transfers
 from ..sources import exports, tables
 from . import params
 
@@ -102,6 +102,12 @@ def double_entries(spark: SparkSession, source_dir: str, ledger: DataFrame | Non
     return quality.double_entries(_ledger(spark, source_dir, ledger))
 
 
+def amount_slips(spark: SparkSession, source_dir: str, ledger: DataFrame | None = None) -> DataFrame:
+    """Bookings of at least ten times the player's median amount, which look like a
+    slipped decimal point, for review before players settle."""
+    return quality.amount_slips(_ledger(spark, source_dir, ledger))
+
+
 # --- filters ---------------------------------------------------------------
 
 
@@ -226,6 +232,13 @@ def badge_counts(spark: SparkSession, source_dir: str, as_of=None, ledger: DataF
     return aggregates.badge_counts(player_profiles(spark, source_dir, as_of, ledger=ledger))
 
 
+def player_form(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    """Longest winning and losing streak, current run and deepest fall of each
+    roster player over all sessions."""
+    sessions = aggregates.session_profit(_ledger(spark, source_dir, ledger), _as_of(as_of))
+    return form.player_form(filters.roster_entries(sessions, tables.read_roster(spark, source_dir)))
+
+
 def session_bank_result(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
     """The bank's net result per game session, every booking counted."""
     return aggregates.session_bank_result(_ledger(spark, source_dir, ledger), _as_of(as_of))
@@ -366,6 +379,14 @@ def settlement_by_day(spark: SparkSession, source_dir: str, ledger: DataFrame |
     return settlement.settlement_by_day(ledger, tables.read_roster(spark, source_dir))
 
 
+def session_transfers(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    """Who pays whom how much after each session, so that money passes directly
+    between players and only the difference through the bank (null)."""
+    dated = _ledger(spark, source_dir, ledger).where(F.col("ts").isNotNull())
+    sessions = aggregates.session_profit(dated, _as_of(as_of))
+    return transfers.session_transfers(filters.roster_entries(sessions, tables.read_roster(spark, source_dir)))
+
+
 # --- booking requests (no side effects) ------------------------------------
 
 
@@ -381,8 +402,3 @@ def union_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     kept."""
     stored = tables.read_table(spark, source_dir, tables.CURRENT_EXPORT)
     return bookings.union_bookings(stored, build_bookings(spark, source_dir))
-
-
-def stored_layout(df: DataFrame) -> DataFrame:
-    """Columns of the stored sheet layout, in order."""
-    return df.select("seq", "Datum", "Zeit", "Spieler", "Typ", "Betrag", F.col("Notiz"))
