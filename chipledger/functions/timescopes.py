@@ -118,8 +118,12 @@ def default_range(as_of: dt.datetime, days_back: int = 7) -> tuple[dt.date, dt.d
 
 
 def chosen_range(as_of: dt.datetime, start: dt.date | None, end: dt.date | None) -> tuple[dt.date, dt.date]:
-    """Both bounds of a range of which either may be left out. A start alone
-    is a single date; an end alone closes a range of the default length."""
+    """Both bounds of a range of which either may be left out: the start is a
+    week before today by default, and a start alone is a single date. An end
+    before the default start is an error."""
     if start is not None:
         return start, end or start
-    return default_range(as_of if end is None else dt.datetime.combine(end, dt.time()))
+    first, today = default_range(as_of)
+    if end is not None and end < first:
+        raise ValueError(f"name a start too: the range would end on {end}, before its default start {first}")
+    return first, end or today

@@ -86,8 +86,8 @@ def date_range(
     """Calendar dates from ``start`` to ``end`` inclusive.
 
     Without a start the range is the eight dates up to ``as_of``'s date; with a
-    start and no end it is that single date, and with an end and no start the
-    eight dates up to that end.
+    start and no end it is that single date, and with an end and no start it
+    begins a week before ``as_of``'s date.
     """
     start, end = ts_.chosen_range(as_of, start, end)
     first, after = ts_.date_bounds(start, end)

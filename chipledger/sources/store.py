@@ -5,7 +5,13 @@ writer; nothing stored is ever rewritten or removed. A batch is visible once
 its ``_SUCCESS`` marker exists, so a failed write leaves nothing visible, and
 :meth:`AppendOnlyTable.append_once` makes a retried batch (for example a
 replayed streaming micro-batch) land exactly once: each attempt writes its own
-folder, and an attempt is skipped when an earlier one already committed.
+folder, an attempt is skipped when an earlier one already committed, and of two
+that committed at the same time readers take one.
+
+:meth:`AppendOnlyTable.merge` replaces many small batches by one. The merged
+batch is a folder like any other, with a list of the batches it holds. Its
+``_SUCCESS`` marker makes it visible and hides those batches in the same
+instant; if the merge stops before that, readers never notice it.
 """
 
 from __future__ import annotations
@@ -21,6 +27,8 @@ from . import fs
 from .exports import read_export, to_stored_text
 
 BATCH_COLUMN = "batch"
+#: How the names of merged batches begin.
+MERGED = "merged-"
 
 
 def new_batch_id(prefix: str = "b") -> str:
@@ -39,8 +47,10 @@ class AppendOnlyTable:
         return f"{self.root}/{BATCH_COLUMN}={batch_id}"
 
     def committed(self, spark: SparkSession, batch_id: str) -> bool:
-        """Whether some attempt of ``batch_id`` has committed."""
-        return bool(fs.matching(spark, f"{self.batch_path(batch_id)}~*/_SUCCESS"))
+        """Whether some attempt of ``batch_id`` has committed, merged since or not."""
+        if fs.matching(spark, f"{self.batch_path(batch_id)}~*/_SUCCESS"):
+            return True
+        return any(batch_id in held for held in self._merges(spark).values())
 
     def _prepare(self, df: DataFrame) -> DataFrame:
         return df
@@ -63,9 +73,65 @@ class AppendOnlyTable:
         self._prepare(df).write.mode("errorifexists").parquet(f"{self.batch_path(batch_id)}~{attempt}")
         return True
 
+    def merge(self, spark: SparkSession) -> str | None:
+        """Store all committed batches as one, which takes their place for readers.
+
+        Batches that arrive meanwhile stay as they are. Merged batches are still
+        recognised by :meth:`append_once`. Their folders are no longer read; a
+        storage rule may expire the ones that :meth:`replaced` lists. Returns the
+        name of the new batch, or None if there was nothing to merge."""
+        current = self._current(spark)
+        if len(current) < 2:
+            return None
+        merges = self._merges(spark)
+        held = sorted({name for batch in current for name in (batch, *merges.get(batch, ()))})
+        merged = new_batch_id(MERGED)
+        fs.write_text(spark, self._list_path(merged), "\n".join(held))
+        rows = spark.read.option("basePath", self.root).parquet(*current.values()).drop(BATCH_COLUMN)
+        rows.hint("rebalance").write.mode("errorifexists").parquet(self.batch_path(merged))
+        return merged
+
+    def replaced(self, spark: SparkSession) -> list[str]:
+        """Committed folders that readers skip, since a merged batch or another
+        attempt holds their rows."""
+        read = set(self._current(spark).values())
+        return [folder for folders in self._folders(spark).values() for folder in folders if folder not in read]
+
+    def _list_path(self, merged: str) -> str:
+        return f"{self.root}/_merged/{merged}"
+
+    def _folders(self, spark: SparkSession) -> dict[str, list[str]]:
+        """Committed folders by batch name, several if attempts raced."""
+        folders: dict[str, list[str]] = {}
+        for marker in fs.matching(spark, f"{self.root}/{BATCH_COLUMN}=*/_SUCCESS"):
+            folder = marker.rsplit("/", 1)[0]
+            name = folder.rsplit(f"/{BATCH_COLUMN}=", 1)[1].split("~")[0]
+            folders.setdefault(name, []).append(folder)
+        return folders
+
+    def _merges(self, spark: SparkSession) -> dict[str, set[str]]:
+        """What each merged batch holds. Of two merges that ran at the same time
+        over the same batches, the first counts and the other is void."""
+        valid: dict[str, set[str]] = {}
+        for path in fs.matching(spark, self._list_path("*")):
+            name = path.rsplit("/", 1)[1]
+            if not fs.exists(spark, f"{self.batch_path(name)}/_SUCCESS"):
+                continue
+            held = set(fs.read_text(spark, path).split("\n"))
+            if not any(held & earlier for other, earlier in valid.items() if other not in held):
+                valid[name] = held
+        return valid
+
+    def _current(self, spark: SparkSession) -> dict[str, str]:
+        """The folder to read of each batch that no merged one holds."""
+        folders = self._folders(spark)
+        merges = self._merges(spark)
+        held = set().union(*merges.values())
+        return {n: min(paths) for n, paths in folders.items() if n not in held and (n in merges or not n.startswith(MERGED))}
+
     def batches(self, spark: SparkSession) -> list[str]:
-        markers = fs.matching(spark, f"{self.root}/{BATCH_COLUMN}=*/_SUCCESS")
-        return [m.rsplit("/", 1)[0] for m in markers]
+        """The folders that make up the table now."""
+        return sorted(self._current(spark).values())
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame | None:
         """All committed batches as one DataFrame (without the batch column),

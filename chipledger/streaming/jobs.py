@@ -85,6 +85,10 @@ class Changelog(AppendOnlyTable):
     """Update-mode output of a streaming aggregate: one folder of changed rows
     per micro-batch; the current value of a key is its newest row."""
 
+    def merge(self, spark: SparkSession) -> str | None:
+        """Not for changelogs: which row is the newest follows from its batch."""
+        raise TypeError("a changelog needs its batches apart")
+
     def current(self, spark: SparkSession, keys: Sequence[str], values: Sequence[str]) -> DataFrame | None:
         folders = self.batches(spark)
         if not folders:

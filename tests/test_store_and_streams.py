@@ -148,6 +148,52 @@ def test_failed_attempt_is_ignored_and_retry_lands_once(spark, scratch):
     assert table.read(spark).count() == 1
 
 
+def test_racing_attempts_count_once(spark, scratch, monkeypatch):
+    """Both attempts look for the batch before either has committed."""
+    table = AppendOnlyTable(f"{scratch}/t")
+    df = spark.range(3)
+    with monkeypatch.context() as patch:
+        patch.setattr(AppendOnlyTable, "committed", lambda *_: False)
+        assert table.append_once(df, "m1") and table.append_once(df, "m1")
+    assert table.read(spark).count() == 3 and len(table.replaced(spark)) == 1
+
+
+def test_merged_batches_read_as_before(spark, scratch):
+    table = AppendOnlyTable(f"{scratch}/t")
+    numbers = lambda: sorted(r.id for r in table.read(spark).collect())
+    assert table.merge(spark) is None
+    for i in range(4):
+        table.append_once(spark.range(i, i + 2), f"m{i}")
+    before = numbers()
+    assert table.merge(spark) and numbers() == before == [0, 1, 1, 2, 2, 3, 3, 4]
+    assert len(table.batches(spark)) == 1 and table.merge(spark) is None
+    assert not table.append_once(spark.range(9), "m2") and table.append_once(spark.range(7, 8), "m4")
+    assert table.merge(spark) and numbers() == [*before, 7] and len(table.batches(spark)) == 1
+    assert not any(table.append_once(spark.range(9), f"m{i}") for i in range(5)) and len(table.replaced(spark)) == 6
+
+
+def test_a_merge_that_stops_halfway_changes_nothing(spark, scratch):
+    table = AppendOnlyTable(f"{scratch}/t")
+    for i in range(3):
+        table.append_once(spark.range(i, i + 1), f"m{i}")
+    os.remove(f"{table.batch_path(table.merge(spark))}/_SUCCESS")
+    assert len(table.batches(spark)) == 3 and table.append_once(spark.range(3, 4), "m3")
+    assert table.merge(spark) and sorted(r.id for r in table.read(spark).collect()) == [0, 1, 2, 3]
+
+
+def test_of_two_merges_at_once_one_counts(spark, scratch, monkeypatch):
+    table = AppendOnlyTable(f"{scratch}/t")
+    for i in range(3):
+        table.append_once(spark.range(i, i + 1), f"m{i}")
+    found = table._current(spark)
+    with monkeypatch.context() as patch:
+        patch.setattr(AppendOnlyTable, "_current", lambda *_: found)
+        table.merge(spark)
+        table.append_once(spark.range(3, 4), "m3")
+        table.merge(spark)
+    assert sorted(r.id for r in table.read(spark).collect()) == [0, 1, 2, 3]
+
+
 REQUESTS = pa.schema(
     [("seq", pa.int64()), ("account", pa.string()), ("action", pa.string()),
      ("amount", pa.decimal128(18, 2)), ("requested_at", pa.timestamp("us"))]
