@@ -88,6 +88,23 @@ def number_text(column: Column, data_type: T.DataType) -> Column:
     )
 
 
+def meant_amount(text: Column) -> Column:
+    """Amount text without its thousands dots: ``1.234,56`` becomes ``1234,56``.
+    Other text stays as it is."""
+    trimmed = F.btrim(text, F.lit(_EDGE_SPACE))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]{1,3}(\.[0-9]{3})+,[0-9]{1,2}\z"), F.translate(trimmed, ".", "")).otherwise(text)
+
+
+def meant_date(text: Column) -> Column:
+    """Date text in the sheet's order: ``2024-03-01`` becomes ``01.03.2024``."""
+    return F.regexp_replace(text, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "$3.$2.$1")
+
+
+def meant_time(text: Column) -> Column:
+    """Time text without seconds: ``21:05:30`` becomes ``21:05``."""
+    return F.regexp_replace(text, r"^([0-9]{1,2}:[0-9]{1,2}):[0-5][0-9]\z", "$1")
+
+
 def _fields(text: Column, separator: str, count: int) -> list[Column]:
     """The first ``count`` integer fields of ``text`` split at ``separator``
     (null where a field is missing or not a number)."""

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import bookings, normalize, settlement
+from ..operators import bookings, compare, normalize, repair, settlement
 from ..schema import LEDGER_SCHEMA
 from ..sources import fs, tables
 from ..sources.store import AppendOnlyTable, LedgerStore, new_batch_id, read_normalised, write_normalised
@@ -132,3 +132,21 @@ def missed_settlements(spark: SparkSession, source_dir: str, ledger: DataFrame |
     review = AppendOnlyTable(fs.workspace(spark, "missed-bookings"))
     review.append(settlement.missed_bookings(ledger, tables.read_roster(spark, source_dir)))
     return settlement.missed_totals(review.read(spark))
+
+
+def repaired_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ledger as its typists meant it, without re-appended copies, written as a
+    table of its own beside the stored ledger; says what was repaired in each row."""
+    current, older = (tables.read_table(spark, source_dir, name) for name in tables.EXPORTS)
+    target = fs.workspace(spark, "repaired-ledger")
+    repaired = repair.repaired_ledger(current, older, tables.read_roster(spark, source_dir))
+    write_normalised(repaired, target)
+    return read_normalised(spark, target).select(*repaired.columns)
+
+
+def recover_lost_bookings(earlier: DataFrame, later: DataFrame, store: AppendOnlyTable) -> DataFrame:
+    """Compare two exports of the sheet and write the bookings that the later one
+    lost to ``store``, in the stored layout, ready to be appended again. Returns
+    every difference."""
+    store.append(compare.lost_bookings(earlier, later))
+    return compare.compare_exports(earlier, later)

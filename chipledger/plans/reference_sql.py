@@ -422,8 +422,45 @@ SELECT seq, strftime(local_time, '%d.%m.%Y'), strftime(local_time, '%H:%M'), acc
 FROM requests WHERE reject_reason IS NULL"""
 
 
+# The exports with every cell rewritten as it was meant, under the exports' own
+# names, so that the ledger above can be built on them.
+NAME_KEY = "lower(nfc_normalize(trim({}, ' ')))"
+
+
+def _meant_account(name: str) -> str:
+    return f"""CASE WHEN {name} IN (SELECT account FROM roster) THEN {name}
+         ELSE coalesce((SELECT only_name FROM single_keys WHERE key = {NAME_KEY.format(name)}), {name}) END AS {name}"""
+
+
+def _meant_time(date: str, time: str) -> str:
+    return f"""regexp_replace({date}, '^([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}})$', '\\3.\\2.\\1') AS {date},
+       regexp_replace({time}, '^([0-9]{{1,2}}:[0-9]{{1,2}}):[0-5][0-9]$', '\\1') AS {time}"""
+
+
+REPAIRED_EXPORTS = f"""WITH single_keys AS (
+    SELECT {NAME_KEY.format("account")} AS key, max(account) AS only_name FROM roster GROUP BY 1 HAVING count(*) = 1
+),
+ledger_rows AS (
+    SELECT seq, {_meant_time("Datum", "Zeit")}, {_meant_account("Spieler")}, Typ, Notiz,
+           CASE WHEN regexp_full_match(trim(Betrag, ' ' || chr(9) || chr(10) || chr(13) || chr(12)), '[+-]?[0-9]{{1,3}}(\\.[0-9]{{3}})+,[0-9]{{1,2}}')
+                THEN replace(Betrag, '.', '') ELSE Betrag END AS Betrag
+    FROM main.ledger_rows QUALIFY row_number() OVER (PARTITION BY seq) = 1
+),
+legacy_rows AS (
+    SELECT seq, {_meant_time("Datum", "Zeitstempel")}, {_meant_account("Name")}, Aktion, Betrag FROM main.legacy_rows
+),
+"""
+
+REPAIRED_LEDGER = f"""
+SELECT seq, r.account, r.action, r.amount, r.net, r.ts, r.account IS DISTINCT FROM o.account AS account_fixed,
+       r.amount IS DISTINCT FROM o.amount AS amount_fixed, r.ts IS DISTINCT FROM o.ts AS ts_fixed
+FROM ({REPAIRED_EXPORTS}{NORMALISED_LEDGER.removeprefix("WITH ")} SELECT * FROM ledger) r
+JOIN ({NORMALISED_LEDGER} SELECT DISTINCT seq, account, amount, ts FROM ledger) o USING (seq)"""
+
+
 def reference_queries() -> dict[str, str]:
     """Complete DuckDB statements, one per report with a fixed result."""
     statements = {name: NORMALISED_LEDGER + body for name, body in REPORTS.items()}
     statements["append_roundtrip"] = NORMALISED_LEDGER + APPEND_ROUNDTRIP
+    statements["repaired_ledger"] = REPAIRED_LEDGER
     return statements
