@@ -343,6 +343,8 @@ FROM requests""",
 }
 REPORTS["booking_intake_stream"] = REPORTS["booking_intake"]
 
+REPORTS["mixed_export_stream"] = REPORTS["ledger_ingest"]
+
 # Debts and profits of a session as intervals; every overlap is a payment.
 REPORTS["session_transfers"] = """
 SELECT * FROM (

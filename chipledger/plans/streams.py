@@ -31,6 +31,17 @@ def ledger_ingest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/ledger").select(*LEDGER_SCHEMA.fieldNames())
 
 
+def mixed_export_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the exports of either layout as one stream of arriving files into a
+    normalised ledger table, each file bound by its own header; returns the table."""
+    root = fs.workspace(spark, "mixed-export-stream")
+    table = AppendOnlyTable(f"{root}/ledger")
+    source = f"{source_dir.rstrip('/')}/{{{','.join(tables.EXPORTS)}}}.parquet"
+    streams.await_completion(streams.mixed_export_stream(spark, source, table, f"{root}/checkpoint"))
+    stored = table.read(spark, LEDGER_SCHEMA)
+    return spark.createDataFrame([], LEDGER_SCHEMA) if stored is None else stored
+
+
 def session_profit_stream(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Keep per-account session profit current as export rows arrive, back-dated
     rows included; returns the newest value per account and session."""

@@ -34,6 +34,16 @@ def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     raise ValueError(f"unsupported export format: {fmt}")
 
 
+def read_by_layout(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> list[DataFrame]:
+    """Export files of any layouts, one DataFrame per header order and types, so
+    that thousands of like files are one scan."""
+    layouts: dict[str, tuple[T.StructType, list[str]]] = {}
+    for path in paths:
+        schema = read_export(spark, path, fmt).schema
+        layouts.setdefault(schema.json(), (schema, []))[1].append(path)
+    return [spark.read.schema(schema).options(**CSV_OPTIONS if fmt == "csv" else {}).format(fmt).load(files) for schema, files in layouts.values()]
+
+
 def stream_exports(spark: SparkSession, source: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Export files as they arrive in a folder, under the current headers.
 

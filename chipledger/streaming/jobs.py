@@ -29,9 +29,9 @@ from ..functions.money import profit_of, total
 from ..functions.timescopes import session_date
 from ..operators import bookings, normalize
 from ..plans.jobs import IntakeTargets, run_intake
-from ..schema import REQUEST_SCHEMA
+from ..schema import LEDGER_SCHEMA, REQUEST_SCHEMA
 from ..sources import fs
-from ..sources.exports import stream_exports
+from ..sources.exports import read_by_layout, stream_exports
 from ..sources.store import AppendOnlyTable
 
 
@@ -81,6 +81,40 @@ def ledger_ingest_stream(
     return _start(writer, available_now).start(table)
 
 
+#: What the stream knows of an arriving file. The content isn't asked for.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def mixed_export_stream(
+    spark: SparkSession,
+    source: str,
+    table: AppendOnlyTable,
+    checkpoint: str,
+    *,
+    fmt: str = "parquet",
+    max_files_per_trigger: int = 100,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append every row of arriving export files, normalised, to ``table``.
+
+    The stream follows the names of the files, and each micro-batch reads its
+    files with their own header spelling, column order and types. A stream of
+    rows has one schema and would refuse an export whose amounts are numbers
+    after one whose amounts are text. At most ``max_files_per_trigger`` names
+    reach the driver at once."""
+    files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def append(batch: DataFrame, name: str) -> None:
+        paths = sorted(row["path"] for row in batch.collect())
+        if paths:
+            parts = [normalize.normalise(export) for export in read_by_layout(batch.sparkSession, paths, fmt)]
+            table.append_once(normalize.with_note(normalize.union_ledgers(parts)).select(*LEDGER_SCHEMA.fieldNames()), name)
+
+    names = files.load(fs.stream_path(spark, source)).select("path")
+    writer = names.writeStream.option("checkpointLocation", checkpoint).foreachBatch(named_batches(checkpoint, append))
+    return _start(writer, available_now).start()
+
+
 class Changelog(AppendOnlyTable):
     """Update-mode output of a streaming aggregate: one folder of changed rows
     per micro-batch; the current value of a key is its newest row."""

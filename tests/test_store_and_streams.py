@@ -108,6 +108,28 @@ def test_streamed_parquet_has_either_header_spelling(spark, scratch):
     assert _streamed(spark, scratch, "parquet") == [row, row]
 
 
+def test_exports_of_all_layouts_stream_into_one_ledger(spark, scratch):
+    """Either header spelling, any column order, amounts as text or numbers, a
+    missing column, and a stop after the first files."""
+    current = edge.export(spark, edge.ROWS[:6])
+    older = edge.export(spark, edge.ROWS[6:9]).withColumnsRenamed({"Spieler": "Name", "Typ": "Aktion", "Zeit": "Zeitstempel"})
+    older = older.withColumn("Betrag", F.translate("Betrag", ",", ".").cast("double"))
+    landing, table = f"{scratch}/landing", AppendOnlyTable(f"{scratch}/ledger")
+    land = lambda df: df.coalesce(1).write.mode("append").parquet(landing)
+    run = lambda: streams.await_completion(streams.mixed_export_stream(spark, landing, table, f"{scratch}/checkpoint", max_files_per_trigger=2))
+    land(older.select(*reversed(older.columns)))
+    land(current.limit(3))
+    run()
+    land(current.where("seq > 3").select("Betrag", "seq", "Typ", "Datum", "Zeit", "Spieler"))
+    land(edge.export(spark, edge.ROWS[9:]).withColumn("Notiz", F.lit("made up")))
+    land(current.where("seq = 1").drop("Zeit"))
+    run()
+    run()
+    found = table.read(spark).select("seq", F.date_format("ts", "yyyy-MM-dd HH:mm"), F.col("net").cast("string"), "Notiz").collect()
+    expected = [(seq, ts, net, "made up" if seq > 9 else None) for seq, (ts, net, *_) in edge.EXPECTED.items()]
+    assert sorted(map(tuple, found)) == sorted([*expected, (1, "2024-02-28 00:00", "50.00", None)])
+
+
 def test_session_profit_stream_counts_back_dated_rows(spark, scratch):
     landing = f"{scratch}/in"
     changelog = streams.Changelog(f"{scratch}/changes")
