@@ -129,6 +129,7 @@ def ordered_scan(
     position: str | None = "position",
     running: str | None = None,
     rows_per_partition: int = ROWS_PER_SORT_PARTITION,
+    summed: bool = False,
 ) -> DataFrame:
     """Add ``position`` (1..n) and optionally a running sum of ``value``.
 
@@ -142,7 +143,10 @@ def ordered_scan(
 
     Every input takes this path. Only the number of range partitions follows
     the row count: at least the session's shuffle partitions, and more where
-    these would hold over ``rows_per_partition`` rows each.
+    these would hold over ``rows_per_partition`` rows each. An input that is
+    already ``summed`` (one row per account, date or amount) or stored is quick
+    to read again: it is neither kept nor counted, and adaptive execution merges
+    its small partitions.
     """
     group = list(group)
     prepared = df
@@ -153,12 +157,15 @@ def ordered_scan(
         cents_type = "long" if vtype.precision <= 18 else "decimal(38,0)"
         cents = (F.col(value) * 100).cast(cents_type)
         prepared = df.withColumn(_CENTS, F.coalesce(cents, F.lit(0).cast(cents_type)))
-    # The sort samples its input for range bounds and then reads it again to
-    # shuffle; keeping the narrow input avoids computing it twice.
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     sort_keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    partitions = sort_partitions(prepared, rows_per_partition)
-    sorted_rows = prepared.repartitionByRange(partitions, *sort_keys).sortWithinPartitions(*sort_keys)
+    if summed:
+        ranged = prepared.repartitionByRange(*sort_keys)
+    else:
+        # The sort samples its input for range bounds and then reads it again to
+        # shuffle; keeping the narrow input avoids computing it twice.
+        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+        ranged = prepared.repartitionByRange(sort_partitions(prepared, rows_per_partition), *sort_keys)
+    sorted_rows = ranged.sortWithinPartitions(*sort_keys)
     out_schema = T.StructType(
         prepared.schema.fields
         + [T.StructField(_PID, T.IntegerType()), T.StructField(_IDX, T.LongType())]
@@ -166,7 +173,8 @@ def ordered_scan(
     )
     local = sorted_rows.mapInArrow(_local_scan(group, value is not None), out_schema)
     local = materialise(local, "scan")
-    prepared.unpersist()
+    if not summed:
+        prepared.unpersist()
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value is not None:

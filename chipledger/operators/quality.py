@@ -78,7 +78,7 @@ def typical_amounts(bookings: DataFrame) -> DataFrame:
     parallel scan, so a player with a large share of all bookings takes no task
     of its own."""
     counts = bookings.groupBy("account", "amount").agg(F.count(F.lit(1)).cast("decimal(18,2)").alias("rows"))
-    upto = materialise(ordered_scan(counts, [F.col("amount")], group=["account"], value="rows", position=None, running="upto"), "amount-counts")
+    upto = materialise(ordered_scan(counts, [F.col("amount")], group=["account"], value="rows", position=None, running="upto", summed=True), "amount-counts")
     rows = upto.groupBy("account").agg(F.max("upto").alias("all"))
     middle = lambda reached: F.min(F.when(reached, F.col("amount")))
     middles = upto.join(materialise(rows, "account-rows"), "account").groupBy("account").agg(

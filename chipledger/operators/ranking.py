@@ -31,7 +31,7 @@ def feed_order() -> list:
 def rank_profits(profits: DataFrame) -> DataFrame:
     """Every row of a profit table with ``rank`` 1..n; equal profits get
     different places."""
-    ranked = ordered_scan(profits, profit_order(), position="rank")
+    ranked = ordered_scan(profits, profit_order(), position="rank", summed=True)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "account", "profit")
 
 
@@ -69,7 +69,7 @@ def monthly_ranking(ledger: DataFrame) -> DataFrame:
     monthly = dated.groupBy(F.trunc(F.col("ts").cast("date"), "month").alias("month"), "account").agg(
         profit_of(F.sum("net")).alias("profit")
     )
-    ranked = ordered_scan(monthly, profit_order(), group=["month"], position="rank")
+    ranked = ordered_scan(monthly, profit_order(), group=["month"], position="rank", summed=True)
     return ranked.select("month", "account", "profit", F.col("rank").cast("int").alias("rank"))
 
 

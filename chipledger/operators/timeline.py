@@ -194,6 +194,6 @@ def session_closing_balance(ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.sum("net").alias("_net"), F.count(F.lit(1)).alias("bookings")
     )
     scanned = ordered_scan(
-        per_session, [F.col("session_date").asc()], value="_net", position=None, running="closing_balance"
+        per_session, [F.col("session_date").asc()], value="_net", position=None, running="closing_balance", summed=True
     )
     return scanned.select("session_date", "closing_balance", F.col("bookings").cast("long").alias("bookings"))

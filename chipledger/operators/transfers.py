@@ -37,13 +37,13 @@ def session_transfers(sessions: DataFrame, tolerance: str = "0.01") -> DataFrame
         "session_date", (F.col("surplus") < 0).alias("pays"), F.lit(None).cast("string").alias("account"), total(F.abs("surplus")).alias("amount")
     )
     largest_first = [F.col("account").isNull(), F.col("amount").desc(), F.col("account")]
-    lines = ordered_scan(players.unionByName(bank), largest_first, group=["session_date", "pays"], value="amount", position="place", running="upto")
+    lines = ordered_scan(players.unionByName(bank), largest_first, group=["session_date", "pays"], value="amount", position="place", running="upto", summed=True)
     lines = materialise(lines, "transfer-lines")
 
     # Both lines are equally long now. At each end, the intervals of the pair are
     # those after the ones that ended before.
     ends = lines.select("session_date", "pays", "upto", F.col("pays").cast("int").cast("decimal(3,2)").alias("one"))
-    ends = ordered_scan(ends, [F.col("upto"), F.col("pays").desc()], group=["session_date"], value="one", position="ended", running="payers")
+    ends = ordered_scan(ends, [F.col("upto"), F.col("pays").desc()], group=["session_date"], value="one", position="ended", running="payers", summed=True)
     pays, payers = F.col("pays").cast("long"), F.col("payers").cast("long")
     pieces = ends.select("session_date", "upto", (payers + 1 - pays).alias("payer_place"), (F.col("ended") - payers + pays).alias("payee_place"))
     side = lambda role, chosen: lines.where(chosen).select(
