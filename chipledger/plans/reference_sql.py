@@ -414,6 +414,71 @@ SELECT * FROM (
     FROM runs JOIN falls USING (account) GROUP BY account
 )"""
 
+PLAYER_SESSIONS = """dated AS (
+        SELECT account, session_date, ts, net FROM sessions
+        WHERE ts IS NOT NULL AND account IS NOT NULL AND NOT coalesce(lower(action) LIKE '%bank%', false)
+    )"""
+
+REPORTS["leader_reigns"] = f"""
+SELECT * FROM (
+    WITH {PLAYER_SESSIONS},
+    sums AS (SELECT account, session_date, -sum(net) AS profit FROM dated GROUP BY ALL),
+    standing AS (
+        SELECT d.session_date, account, sum(profit) AS profit
+        FROM (SELECT DISTINCT session_date FROM sums) d JOIN sums s ON s.session_date <= d.session_date GROUP BY ALL
+    ),
+    leader AS (
+        SELECT *, row_number() OVER (ORDER BY session_date) AS place FROM standing
+        QUALIFY row_number() OVER (PARTITION BY session_date ORDER BY profit DESC, account) = 1
+    ),
+    turned AS (SELECT *, coalesce(lag(account) OVER (ORDER BY session_date) <> account, false)::INT AS turn FROM leader),
+    reigns AS (SELECT *, sum(turn) OVER (ORDER BY session_date) AS reign FROM turned)
+    SELECT min(session_date) AS started, max(session_date) AS ended, any_value(account) AS account, count(*) AS sessions,
+           CAST(max_by(profit, session_date) AS DECIMAL(28,2)) AS profit
+    FROM reigns GROUP BY reign
+)"""
+
+REPORTS["table_load"] = f"""
+SELECT * FROM (
+    WITH {PLAYER_SESSIONS},
+    stays AS (SELECT session_date, account, min(ts) AS came, max(ts) AS gone FROM dated GROUP BY ALL),
+    load AS (
+        SELECT a.session_date, a.came, count(*) AS players
+        FROM (SELECT DISTINCT session_date, came FROM stays) a
+        JOIN stays b ON a.session_date = b.session_date AND a.came BETWEEN b.came AND b.gone GROUP BY ALL
+    ),
+    chips AS (
+        SELECT session_date, max(chips) AS chips
+        FROM (SELECT session_date, sum(sum(net)) OVER (PARTITION BY session_date ORDER BY ts) AS chips FROM dated GROUP BY session_date, ts)
+        GROUP BY session_date
+    )
+    SELECT session_date, max(players) AS peak_players, arg_min(came, (-players, came)) AS peak_at,
+           CAST(greatest(0, any_value(chips)) AS DECIMAL(28,2)) AS peak_chips
+    FROM load JOIN chips USING (session_date) GROUP BY session_date
+)"""
+
+REPORTS["open_debts"] = """
+SELECT * FROM (
+    WITH debts AS (
+        SELECT account, session_date, -sum(net) AS profit FROM sessions
+        WHERE ts IS NOT NULL AND account IN (SELECT account FROM roster) GROUP BY ALL HAVING -sum(net) < -0.01
+    ),
+    owing AS (SELECT account, session_date, -profit AS owed, sum(-profit) OVER (PARTITION BY account ORDER BY session_date) AS upto FROM debts),
+    received AS (
+        SELECT account, requested_at, sum(amount) OVER (PARTITION BY account ORDER BY requested_at) AS money
+        FROM (SELECT DISTINCT * FROM booking_requests)
+        WHERE action = 'Einzahlung' AND amount > 0 AND account IN (SELECT account FROM roster)
+    ),
+    covered AS (
+        SELECT o.account, session_date, owed, greatest(0, least(owed, coalesce(max(money), 0) - upto + owed)) AS paid,
+               min(requested_at) FILTER (money >= upto) AS settled_at
+        FROM owing o LEFT JOIN received r ON r.account = o.account GROUP BY o.account, session_date, owed, upto
+    )
+    SELECT account, session_date, CAST(owed AS DECIMAL(28,2)) AS owed, CAST(paid AS DECIMAL(28,2)) AS paid,
+           CAST(owed - paid AS DECIMAL(28,2)) AS still_open, settled_at
+    FROM covered
+)"""
+
 # Round trip: accepted bookings appended to the current export, normalised.
 APPEND_ROUNDTRIP = """
 SELECT seq, date_text, time_text, account, action, amount, net, ts, amount_ok, ts_ok, Notiz FROM current_ledger

@@ -14,7 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timescopes import as_date, as_datetime
-from ..operators import aggregates, bookings, filters, form, normalize, quality, ranking, rows, settlement, timeline, transfers
+from ..operators import (
+    aggregates,
+    bookings,
+    debts,
+    filters,
+    form,
+    normalize,
+    quality,
+    ranking,
+    rows,
+    seating,
+    settlement,
+    standings,
+    timeline,
+    transfers,
+)
+from ..schema import DEPOSIT
 from ..sources import exports, tables
 from . import params
 
@@ -239,6 +255,18 @@ def player_form(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFr
     return form.player_form(filters.roster_entries(sessions, tables.read_roster(spark, source_dir)))
 
 
+def leader_reigns(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    """Who led the all-time leaderboard from which session to which, and the profit
+    they had in the end."""
+    return standings.leader_reigns(_ledger(spark, source_dir, ledger), _as_of(as_of))
+
+
+def table_load(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    """The most players at the table at once and the most chips in play per session,
+    to plan seats and chips."""
+    return seating.table_load(_ledger(spark, source_dir, ledger), _as_of(as_of))
+
+
 def session_bank_result(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
     """The bank's net result per game session, every booking counted."""
     return aggregates.session_bank_result(_ledger(spark, source_dir, ledger), _as_of(as_of))
@@ -387,6 +415,17 @@ def session_transfers(spark: SparkSession, source_dir: str, as_of=None, ledger:
     return transfers.session_transfers(filters.roster_entries(sessions, tables.read_roster(spark, source_dir)))
 
 
+def open_debts(spark: SparkSession, source_dir: str, as_of=None, ledger: DataFrame | None = None) -> DataFrame:
+    """Every session debt of roster players with what has been paid of it, oldest
+    first. Deposits among the booking requests stand for the payments received."""
+    roster = tables.read_roster(spark, source_dir)
+    dated = _ledger(spark, source_dir, ledger).where(F.col("ts").isNotNull())
+    sessions = filters.roster_entries(aggregates.session_profit(dated, _as_of(as_of)), roster)
+    requests = tables.read_requests(spark, source_dir).dropDuplicates(["seq"]).where((F.col("action") == DEPOSIT) & (F.col("amount") > 0))
+    payments = filters.roster_entries(requests, roster).select("account", "amount", F.col("requested_at").alias("paid_at"))
+    return debts.open_debts(sessions, payments)
+
+
 # --- booking requests (no side effects) ------------------------------------
 
 
