@@ -103,19 +103,26 @@ def languages(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def token_totals(spark: SparkSession, source_dir: str, model: str | None = None) -> DataFrame:
-    """SentencePiece tokens of all documents by source and language, as the
-    totals stand after the documents have been committed as inserts. The batch
-    is committed twice, as a job that was run again would; it counts once."""
+def counted_tokens(spark: SparkSession, source_dir: str, model: str | None = None) -> DataFrame:
+    """SentencePiece tokens of every document: ``doc_id, source, lang, tokenizer,
+    tokens``."""
     vocabulary = pieces.Vocabulary.load(model or piece_model())
     counted = table(spark, source_dir, "documents").select(
         "doc_id", "source", "lang", F.lit("piece_bpe_32k").alias("tokenizer"), F.size(pieces.encode(F.col("text"), vocabulary)).alias("tokens")
     )
-    counted = materialise(counted, "token-counts")
-    changes = token_counts.signed_changes(counted.limit(0), counted)
+    return materialise(counted, "token-counts")
+
+
+def updated_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Token totals by source and language of documents that changed from
+    ``before`` to ``after``. The first state is committed as inserts, and the
+    change as inserts, deletes and revised counts on top. Each batch is committed
+    twice, as a job that was run again would; it counts once."""
+    spark = after.sparkSession
     totals = token_counts.TokenTotals(workspace(spark, "token-totals"))
     for _ in range(2):
-        totals.commit(changes, "documents")
+        totals.commit(token_counts.signed_changes(before.limit(0), before), "first-state")
+        totals.commit(token_counts.signed_changes(before, after), "changes")
     return totals.read(spark)
 
 

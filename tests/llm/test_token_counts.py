@@ -1,3 +1,6 @@
+from collections import Counter
+
+from chipledger.llm import queries
 from chipledger.llm.token_counts import TokenTotals, signed_changes
 from chipledger.sources.fs import workspace
 
@@ -14,3 +17,16 @@ def test_inserts_deletes_and_revisions(spark):
     assert not totals.commit(signed_changes(first, second), "two")
     found = {tuple(row) for row in totals.read(spark).collect()}
     assert found == {("a", "en", "v1", 1, 12), ("a", "en", "v2", 1, 9), (None, None, "v1", 1, 2), ("b", "en", "v1", 1, 7)}
+
+
+def test_totals_follow_every_change(spark):
+    """Totals of made-up documents after inserts, deletes, moves to another group
+    and revised counts equal those counted anew."""
+    state = lambda step: [(i, f"s{i % 3}", (None, "en", "de")[(i * step) % 3], "v1", (i * 7 + step) % 50) for i in range(200) if (i + step) % 5]
+    before, after = state(1), state(2)
+    found = queries.updated_totals(spark.createDataFrame(before, SCHEMA), spark.createDataFrame(after, SCHEMA)).collect()
+    documents, tokens = Counter(), Counter()
+    for _, *group, count in after:
+        documents[tuple(group)] += 1
+        tokens[tuple(group)] += count
+    assert {tuple(row) for row in found} == {(*group, documents[group], tokens[group]) for group in documents}
