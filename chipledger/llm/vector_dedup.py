@@ -29,6 +29,13 @@ BAND_ROWS, BLOCK_ROWS = 32, 512
 CONFIDENCE = 5.0
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Hash of unsigned 64-bit numbers; different ones stay different."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
+    return values ^ (values >> np.uint64(31))
+
+
 def band_plan(rows: int, least: float) -> tuple[int, int]:
     """Bits per band and number of bands for the rows of the largest label.
 
@@ -105,7 +112,9 @@ def near_duplicates(
     ``component_id`` (smallest id reachable by links) and ``kept`` (it is that
     id), one row per vector. Vectors that are null, empty or zero, hold a null
     or a non-finite number, or have no label link with nothing; neither do
-    vectors of different length. Equal vectors are linked. Ids must be unique.
+    vectors of different length. Equal vectors are linked. Of rows with the same
+    id, the one with the largest label and components is compared, and each has
+    its result; a row without an id links with nothing.
 
     A band key with many vectors is cut into blocks that are compared pairwise,
     each in its own task, so no group is held whole.
@@ -114,7 +123,8 @@ def near_duplicates(
     finite = F.forall(number, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(number, lambda x: x != 0)
     usable = (
         vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("_x"), F.col(label_col).alias("label"))
-        .where(F.col("label").isNotNull() & finite).select("vec_id", "label", number.alias("x"))
+        .where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite)
+        .groupBy("vec_id").agg(F.max(F.struct("label", number.alias("x"))).alias("row")).select("vec_id", "row.*")
     )
     largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     bits, count = band_plan(largest, least)
@@ -126,8 +136,9 @@ def near_duplicates(
             for part in _by_size(batch):
                 unit = _matrix(part)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                seed = part.column("label_key").to_numpy()[:, None] * 31 + unit.shape[1]
-                keys = (seed * 1_000_003 + np.arange(count)) * (1 << 24) + bands(unit, bits, count)
+                # All 64 bits of the label's hash count, so that labels stay apart.
+                seed = mixed(part.column("label_key").to_numpy().view(np.uint64) + np.uint64(unit.shape[1]))[:, None]
+                keys = mixed(seed + ((np.arange(count) << 24) + bands(unit, bits, count)).astype(np.uint64)).view(np.int64)
                 rows = pa.array(np.repeat(np.arange(len(unit)), count))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("vec_id").take(rows), part.column("x").take(rows), pa.array(np.tile(np.arange(count, dtype=np.int32), len(unit))), pa.array(keys.ravel())],
@@ -161,7 +172,7 @@ def near_duplicates(
     return (
         vectors.select(F.col(id_col).alias("vec_id")).join(counts, "vec_id", "left")
         .join(classes.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
     )
 
 

@@ -26,6 +26,13 @@ def test_matches_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in found if i > 10_000)
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    """A vector delivered three times has no link to itself."""
+    rows = [(1, [1.0, 2.0, 3.0], 5)] * 3 + [(2, [1.0, 2.0, 3.0], 5), (3, [1.0, 2.0, 3.0], 6), (None, [1.0, 2.0, 3.0], 5), (None, None, 5)]
+    found = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, 1, 1, True)] * 3 + [(2, 1, 1, False), (3, 0, 3, True)] + [(None, 0, None, True)] * 2, key=str)
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_dedup.near_duplicates(empty).count() == 0
