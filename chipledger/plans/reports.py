@@ -1,9 +1,10 @@
 """Report plans over a source folder of sheet exports.
 
 Each function takes ``(spark, source_dir)`` (plus optional overrides), builds
-the normalised ledger from both sheet exports and returns the report as a lazy
-DataFrame. The ledger is never collected: every report is one Spark plan that
-Catalyst prunes to the columns it needs.
+the normalised ledger from both sheet exports and returns the report as a
+DataFrame. The ledger is never collected, and Catalyst prunes it to the columns
+that a report needs. Most reports are one lazy plan; rankings, balances and
+others that sort or sum in order run jobs and store results while it is built.
 """
 
 from __future__ import annotations
