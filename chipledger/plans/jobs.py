@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import bookings, compare, normalize, repair, settlement
+from ..operators import bookings, compare, erasure, normalize, repair, settlement
 from ..schema import LEDGER_SCHEMA
 from ..sources import fs, tables
-from ..sources.store import AppendOnlyTable, LedgerStore, new_batch_id, read_normalised, write_normalised
-from . import reports
+from ..sources.store import AppendOnlyTable, LedgerStore, LedgerVersions, new_batch_id, read_normalised, write_normalised
+from . import params, reports
 
 
 @dataclass
@@ -144,6 +144,23 @@ def repaired_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_normalised(spark, target).select(*repaired.columns)
 
 
+def forget_player(spark: SparkSession, store: LedgerVersions, name: str) -> list[str]:
+    """Erase a player's name from the stored ledger. Readers get the ledger without
+    it from one instant on. Then the older versions go; returns the folders of those
+    that another run wrote, which still hold the name and must be removed by hand."""
+    store.replace(erasure.without_name(store.read(spark).select(*LEDGER_SCHEMA.fieldNames()), name))
+    return store.expire(spark)
+
+
+def forgotten_player(spark: SparkSession, source_dir: str, name: str = params.FORGOTTEN_PLAYER) -> DataFrame:
+    """Store the ledger of both exports, then erase a player who asked for it;
+    returns the stored rows."""
+    store = LedgerVersions(fs.workspace(spark, "ledger-versions"))
+    store.replace(normalize.ledger_from_exports(spark, tables.export_paths(source_dir)))
+    forget_player(spark, store, name)
+    return store.read(spark).select(*LEDGER_SCHEMA.fieldNames())
+
+
 def recover_lost_bookings(earlier: DataFrame, later: DataFrame, store: AppendOnlyTable) -> DataFrame:
     """Compare two exports of the sheet and write the bookings that the later one
     lost to ``store``, in the stored layout, ready to be appended again. Returns

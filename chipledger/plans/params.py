@@ -16,6 +16,9 @@ AS_OF = dt.datetime(2025, 6, 28, 3, 0)
 # The player whose profile and bookings the single-account reports show.
 FEATURED_ACCOUNT = "Kröso"
 
+# The player whose name is erased from the stored ledger.
+FORGOTTEN_PLAYER = "Kröso"
+
 # The calendar date of the single-day report.
 AUDIT_DAY = dt.date(2025, 6, 20)
 

@@ -345,6 +345,13 @@ REPORTS["booking_intake_stream"] = REPORTS["booking_intake"]
 
 REPORTS["mixed_export_stream"] = REPORTS["ledger_ingest"]
 
+FORGOTTEN = r"(^|[^\p{L}\p{N}_])kröso($|[^\p{L}\p{N}_])"
+REPORTS["forgotten_player"] = f"""
+SELECT * REPLACE (
+    CASE WHEN regexp_matches(lower(nfc_normalize(account)), '{FORGOTTEN}') THEN 'Anonym' ELSE account END AS account,
+    CASE WHEN regexp_matches(lower(nfc_normalize(Notiz)), '{FORGOTTEN}') THEN NULL ELSE Notiz END AS Notiz
+) FROM (SELECT {NORMALISED_COLUMNS} FROM ledger)"""
+
 # Debts and profits of a session as intervals; every overlap is a payment.
 REPORTS["session_transfers"] = """
 SELECT * FROM (

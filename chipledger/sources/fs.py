@@ -78,8 +78,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable]:
     finally:
         _open_blocks.reset(token)
         for path in written:
-            fs, hpath = _fs_and_path(spark, path)
-            fs.delete(hpath, True)
+            remove(spark, path)
 
 
 def _write_table(df, name: str, block: tuple[list[str], ...]):
@@ -98,6 +97,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

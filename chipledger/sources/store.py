@@ -206,3 +206,46 @@ def write_normalised(df: DataFrame, path: str) -> None:
 
 def read_normalised(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+class LedgerVersions:
+    """A normalised ledger that can be replaced as a whole.
+
+    Every version is a folder of its own, as :func:`write_normalised` stores it.
+    Readers take the newest one whose ``_SUCCESS`` marker exists, so a new version
+    takes its place for all of them in one instant, and one that fails halfway is
+    never read. Versions must be written one after the other.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self._written: list[str] = []
+
+    def _committed(self, spark: SparkSession) -> list[str]:
+        return [marker.rsplit("/", 1)[0] for marker in fs.matching(spark, f"{self.root}/version-*/_SUCCESS")]
+
+    def replace(self, ledger: DataFrame) -> None:
+        """Store ``ledger`` as the newest version."""
+        names = [path.rsplit("/", 1)[1] for path in fs.matching(ledger.sparkSession, f"{self.root}/version-*")]
+        number = max((int(name.split("-")[1]) for name in names), default=0) + 1
+        path = f"{self.root}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
+        write_normalised(ledger, path)
+        self._written.append(path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The newest version."""
+        committed = self._committed(spark)
+        if not committed:
+            raise FileNotFoundError(f"no ledger is stored in {self.root}")
+        return read_normalised(spark, committed[-1])
+
+    def expire(self, spark: SparkSession) -> list[str]:
+        """Remove the older versions that this object wrote, and return the folders
+        of those that others wrote, which their owner has to remove. Queries that
+        still read an older version fail."""
+        older = [path.rsplit("/", 1)[1] for path in self._committed(spark)[:-1]]
+        for path in [p for p in self._written if p.rsplit("/", 1)[1] in older]:
+            fs.remove(spark, path)
+            self._written.remove(path)
+            older.remove(path.rsplit("/", 1)[1])
+        return [f"{self.root}/{name}" for name in older]
