@@ -34,8 +34,14 @@ REACH = 300
 OPEN, VALUE, CLOSE, OTHER = "﷐", "﷑", "﷒", "﷓"
 
 
+def text_hash(text: Column) -> Column:
+    """Tells texts of the same document id apart."""
+    return F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_hash")
+
+
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All matches of all kinds: ``doc_id, kind, start, end`` in code points.
+    """All matches of all kinds: ``doc_id, text_hash, kind, start, end`` in code
+    points.
 
     Matches are marked in the text, the text is cut at the marks, and a running
     sum of the lengths of a document's cuts gives the positions."""
@@ -46,7 +52,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return F.struct(F.lit(kind).alias("kind"), F.lit(least).alias("least"), text.alias("text"))
 
     hits = (
-        docs.select(F.col(id_col).alias("doc_id"), F.inline(F.array(*[marked(*k) for k in BASE + WEAK])))
+        docs.select(F.col(id_col).alias("doc_id"), text_hash(F.col(text_col)), F.inline(F.array(*[marked(*k) for k in BASE + WEAK])))
         .where(F.contains("text", F.lit(OPEN)))
     )
 
@@ -56,14 +62,17 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             F.length(cut).alias("length"), F.length(match).alias("match"), F.length(F.substring_index(match, VALUE, -1)).alias("value")
         )
 
-    cuts = hits.select("doc_id", "kind", "least", F.posexplode(F.transform(F.split("text", OPEN), measure)).alias("i", "cut"))
+    # A document that was delivered twice has each cut twice, and one counts.
+    text_of = ["doc_id", "text_hash", "kind"]
+    cuts = hits.select(*text_of, "least", F.posexplode(F.transform(F.split("text", OPEN), measure)).alias("i", "cut"))
+    cuts = cuts.repartition(*text_of).dropDuplicates([*text_of, "i"])
     # The first cut has no marks, every other one has VALUE and CLOSE.
-    before = Window.partitionBy("doc_id", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*text_of).orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
     own = F.col("cut.length") - F.when(F.col("i") > 0, 2).otherwise(0)
     return (
         cuts.withColumn("start", F.sum(own).over(before))
         .where((F.col("i") > 0) & (F.col("cut.value") >= F.col("least")))
-        .select("doc_id", "kind", "start", (F.col("start") + F.col("cut.match") - 1).alias("end"))
+        .select(*text_of, "start", (F.col("start") + F.col("cut.match") - 1).alias("end"))
     )
 
 
@@ -74,20 +83,23 @@ def near(parts: DataFrame, others: DataFrame, reach: int = REACH) -> DataFrame:
     cell = F.floor(F.col("start") / reach)
     low, high = F.greatest(F.col("start") - reach, F.lit(0)), F.col("end") + reach
     around = others.select(
-        F.col("doc_id").alias("_doc"), low.alias("_low"), high.alias("_high"),
+        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text"), low.alias("_low"), high.alias("_high"),
         F.explode(F.sequence(F.floor(low / reach), F.floor(high / reach))).alias("_cell"),
     )
-    inside = (F.col("doc_id") == F.col("_doc")) & (cell == F.col("_cell")) & F.col("start").between(F.col("_low"), F.col("_high"))
-    return parts.join(around, inside, "left_semi")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_text"))
+    inside = (cell == F.col("_cell")) & F.col("start").between(F.col("_low"), F.col("_high"))
+    return parts.join(around, same & inside, "left_semi")
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Spans of credentials: ``doc_id, kind, start, end``, end exclusive.
+    """Spans of credentials: ``doc_id, text_hash, kind, start, end``, end exclusive.
 
     ``assign``, ``access`` and ``hex`` are always reported; matches of one kind
     don't overlap. A ``key`` is reported near an access key id, an ``endpoint``
     near both an access key id and a secret (``assign`` or reported ``key``).
-    Null and empty texts have no spans. Ids must be unique.
+    Null and empty texts have no spans. Ids may be null or repeat: rows with the
+    same id and text count once, and different texts of an id are searched each
+    by itself; :func:`text_hash` tells them apart.
     """
     found = materialise(candidates(docs, id_col, text_col), "secret-candidates")
     of = lambda *kinds: found.where(F.col("kind").isin(*kinds))

@@ -68,16 +68,18 @@ def piece_round_trip(spark: SparkSession, source_dir: str, model: str | None = N
 
 
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Credentials found in every document, as counts and positions."""
+    """Credentials found in every document, as counts and positions. A document
+    that is there twice has its result twice."""
     docs = table(spark, source_dir, "documents")
     count = lambda kind: F.count_if(F.col("kind") == kind)
-    found = credentials.find_secrets(docs).groupBy("doc_id").agg(
+    found = credentials.find_secrets(docs).groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).agg(
         *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         credentials.span_list(base_only=True).alias("base"),
         credentials.span_list(base_only=False).alias("spans"),
     )
     text = lambda name: F.coalesce(name, F.lit(""))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    own = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_text"))
+    return docs.select("doc_id", credentials.text_hash(F.col("text"))).join(found, own, "left").select(
         "doc_id",
         *[F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(text("base"), 256).alias("base_sha256"),

@@ -86,14 +86,16 @@ def write_warc(
     ``folder`` must be new and on storage that all executors reach. Of pages
     with equal payloads of at least ``least_bytes``, the one with the largest
     id is stored as a response and the others refer to it. A null html is an
-    empty payload, a null URL becomes the page's own urn. Ids must be unique.
-    No pages give an empty manifest and no files.
+    empty payload, a null URL becomes the page's own urn. Of rows with the same
+    id, the one with the largest digest and then URL is written, once; a row
+    without an id has no record. No pages give an empty manifest and no files.
     """
-    source = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
+    source = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")).where("page_id IS NOT NULL")
     built = source.select("page_id", "url", response_column(F.col("page_id"), F.col("url"), F.col("html")).alias("r"))
     # Records are built again when they are written: storing them takes more than that.
     length = F.octet_length("r.member").cast("long").alias("response")
-    responses = materialise(built.select("page_id", "url", "r.size", "r.digest", length), "warc-responses")
+    rows = built.select("page_id", F.struct("r.digest", "url", "r.size", length).alias("row"))
+    responses = materialise(rows.groupBy("page_id").agg(F.max("row").alias("row")).select("page_id", "row.*"), "warc-responses")
     payloads = responses.select("page_id", "url", "size", "digest").where(F.col("size") >= least_bytes)
     first = payloads.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     copies = join_groups(payloads, first, "digest").where("page_id <> refers_to")
@@ -101,22 +103,27 @@ def write_warc(
     revisits = materialise(copies.select("page_id", revisit.alias("revisit")), "warc-revisits")
 
     # Both sides grow with the pages, so these joins always merge.
-    lengths = responses.select("page_id", "response").join(revisits.hint("merge"), "page_id", "left")
-    final = lengths.select("page_id", "revisit", F.coalesce(F.octet_length("revisit"), "response").cast("long").alias("length"))
+    lengths = responses.select("page_id", F.xxhash64("url", "digest").alias("version"), "response").join(revisits.hint("merge"), "page_id", "left")
+    final = lengths.select("page_id", "version", "revisit", F.coalesce(F.octet_length("revisit"), "response").cast("long").alias("length"))
     placed = running_sum(final, ["page_id"], "length", "end")
     number = F.floor((F.col("end") - F.col("length")) / roll_bytes).cast("long")
-    placed = placed.select("page_id", "revisit", number.alias("number"))
+    placed = placed.select("page_id", "version", "revisit", number.alias("number"))
     shards = max(1, placed.select("number").distinct().count())
-    sharded = built.select("page_id", "r.member").join(placed.hint("merge"), "page_id").select(
+    members = built.select("page_id", F.xxhash64("url", "r.digest").alias("version"), "r.member")
+    sharded = members.join(placed.hint("merge"), ["page_id", "version"]).select(
         "page_id", "number", F.coalesce("revisit", "member").alias("member")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(folder)
         storage.create_dir(root, recursive=True)
-        shard = None
+        shard = last = None
         for batch in batches:
-            for number, member in zip(batch.column("number").to_pylist(), batch.column("member"), strict=True):
+            ids, numbers = batch.column("page_id").to_pylist(), batch.column("number").to_pylist()
+            for page_id, number, member in zip(ids, numbers, batch.column("member"), strict=True):
+                if page_id == last:  # the same row again
+                    continue
+                last = page_id
                 if shard is None or shard.number != number:
                     if shard is not None:
                         yield shard.commit()

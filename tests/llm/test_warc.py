@@ -39,6 +39,15 @@ def test_small_payloads_stay_responses(spark):
     assert (kinds[3], kinds[4], kinds[1], kinds[20]) == ("response", "response", "revisit", "revisit")
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    rows = [(1, "u", "one")] * 3 + [(2, "u", "one"), (2, "v", "one"), (2, None, "one"), (None, "u", "one"), (3, None, None), (3, None, None)]
+    folder = workspace(spark, "warc-test")
+    manifest = warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), folder).collect()
+    assert sum(file["records"] for file in manifest) == 3
+    found = sorted((r["page_id"], r["url"], r["record_type"], r["refers_to"]) for r in warc.read_warc(spark, folder).collect())
+    assert found == [(1, "u", "revisit", 2), (2, "v", "response", None), (3, "urn:page:3", "response", None)]
+
+
 def test_no_pages(spark):
     folder = workspace(spark, "warc-test")
     assert warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), folder).count() == 0
