@@ -99,23 +99,24 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     state = entries.current(spark, ["text_sha256"], ["newest", "group_size"])
     if state is None:
         return _verdicts(seen.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)}))
+    newest = F.col("newest.doc_id").alias("keep_id")
+    groups = materialise(state.where("group_size > 1").select("text_sha256", newest, "group_size"), "digest-hits")
+    check_bytes(docs.select(F.col(text_col).alias("text")), groups)
+    return _verdicts(join_groups(seen, groups, "text_sha256", "left"))
+
+
+def check_bytes(texts: DataFrame, groups: DataFrame) -> None:
+    """Raise ``ValueError`` if ``text`` differs within a group of equal digests."""
     # A short hash of the digest keeps the table of hits small. A text that it
-    # lets through by chance is a group of its own below.
+    # lets through by chance has a digest of its own.
     short = F.xxhash64("text_sha256").alias("_short")
-    hits = materialise(state.where("group_size > 1").select(short).distinct(), "digest-hits")
-
+    hashed = texts.select("text", normal_digest("text").alias("text_sha256")).withColumn("_short", short)
+    hits = hashed.join(groups.select(short).distinct(), "_short", "left_semi")
     # Grouping by the text itself compares all its bytes, and copies within a
     # task merge before the shuffle.
-    text = F.col(text_col)
-    texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("_text"), normal_digest(text).alias("text_sha256"))
-    same = (
-        texts.withColumn("_short", short).join(hits, "_short", "left_semi").withColumn("_text", normal_bytes("_text"))
-        .groupBy("text_sha256", "_text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    )
-    groups = materialise(same.drop("_text"), "equal-texts")
-    if groups.groupBy("text_sha256").count().where("count > 1").take(1):
+    different = hits.select("text_sha256", normal_bytes("text").alias("_text")).distinct().groupBy("text_sha256").count()
+    if different.where("count > 1").count():
         raise ValueError("different texts share a SHA-256 digest")
-    return _verdicts(join_groups(seen, groups, "text_sha256", "left"))
 
 
 def _verdicts(grouped: DataFrame) -> DataFrame:
