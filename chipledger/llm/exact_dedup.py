@@ -107,11 +107,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def check_bytes(texts: DataFrame, groups: DataFrame) -> None:
     """Raise ``ValueError`` if ``text`` differs within a group of equal digests."""
-    # A short hash of the digest keeps the table of hits small. A text that it
-    # lets through by chance has a digest of its own.
+    # A stored table of short hashes is known to be small, so that the texts need
+    # no shuffle to meet it. One that it lets through by chance has its own digest.
     short = F.xxhash64("text_sha256").alias("_short")
     hashed = texts.select("text", normal_digest("text").alias("text_sha256")).withColumn("_short", short)
-    hits = hashed.join(groups.select(short).distinct(), "_short", "left_semi")
+    hits = hashed.join(materialise(groups.select(short).distinct(), "hit-hashes"), "_short", "left_semi")
     # Grouping by the text itself compares all its bytes, and copies within a
     # task merge before the shuffle.
     different = hits.select("text_sha256", normal_bytes("text").alias("_text")).distinct().groupBy("text_sha256").count()
