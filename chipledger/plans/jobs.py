@@ -164,6 +164,8 @@ def forgotten_player(spark: SparkSession, source_dir: str, name: str = params.FO
 def recover_lost_bookings(earlier: DataFrame, later: DataFrame, store: AppendOnlyTable) -> DataFrame:
     """Compare two exports of the sheet and write the bookings that the later one
     lost to ``store``, in the stored layout, ready to be appended again. Returns
-    every difference."""
-    store.append(compare.lost_bookings(earlier, later))
-    return compare.compare_exports(earlier, later)
+    every difference. The exports are compared once, and what differs is kept for
+    both results."""
+    differing = fs.materialise(compare.differences(earlier, later), "export-differences")
+    store.append(compare.lost(differing))
+    return compare.changes(differing)

@@ -52,3 +52,10 @@ def test_swapping_exports_swaps_lost_and_added(spark, scratch):
     store = LedgerStore(f"{scratch}/lost")
     recover_lost_bookings(earlier.union(earlier), later, store)
     assert sorted(map(tuple, store.read(spark).collect())) == [(0, day, "20:00", "Ann", "Einzahlung", "5", None), (3, day, "20:03", None, None, None, None)]
+
+
+def test_recovery_compares_the_exports_once(spark, scratch):
+    earlier = rows(spark, ("01.03.2024", "20:00", "Ann", "Einzahlung", "5"), ("01.03.2024", "20:01", "Bo", None, "6"))
+    found = recover_lost_bookings(earlier, earlier.where("seq = 1"), LedgerStore(f"{scratch}/lost"))
+    assert [tuple(row) for row in found.collect()] == [(0, "lost", None)]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
