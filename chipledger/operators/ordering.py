@@ -112,7 +112,8 @@ def _local_scan(group: Sequence[str], with_value: bool):
                     run_array = pa.array(run.astype(np.int64), pa.int64()).cast(pa.decimal128(38, 0))
                 else:
                     run_array = pa.array([int(x) for x in run], pa.decimal128(38, 0))
-                columns.append(run_array)
+                # The same digits read as money, which spares a division per row.
+                columns.append(pa.Array.from_buffers(pa.decimal128(38, 2), n, run_array.buffers()))
                 names.append(_RUN)
             carry_idx = int(pos[-1])
             yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -169,7 +170,7 @@ def ordered_scan(
     out_schema = T.StructType(
         prepared.schema.fields
         + [T.StructField(_PID, T.IntegerType()), T.StructField(_IDX, T.LongType())]
-        + ([T.StructField(_RUN, T.DecimalType(38, 0))] if value is not None else [])
+        + ([T.StructField(_RUN, T.DecimalType(38, 2))] if value is not None else [])
     )
     local = sorted_rows.mapInArrow(_local_scan(group, value is not None), out_schema)
     local = materialise(local, "scan")
@@ -185,7 +186,7 @@ def ordered_scan(
         _PID,
         *group,
         F.sum("_n").over(before).alias(_OFF_N),
-        *([F.sum("_s").over(before).alias(_OFF_S)] if value is not None else []),
+        *([(F.sum("_s").over(before) / 100).cast(TOTAL).alias(_OFF_S)] if value is not None else []),
     ).where(F.col(_OFF_N).isNotNull())
     offsets = offsets.select(F.col(_PID).alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group], _OFF_N, *([_OFF_S] if value is not None else []))
 
@@ -198,8 +199,7 @@ def ordered_scan(
     if position is not None:
         result_cols.append((F.col(_IDX) + F.coalesce(F.col(_OFF_N), F.lit(0))).alias(position))
     if running is not None and value is not None:
-        cents = F.col(_RUN) + F.coalesce(F.col(_OFF_S), F.lit(0).cast("decimal(38,0)"))
-        result_cols.append((cents / F.lit(100)).cast(TOTAL).alias(running))
+        result_cols.append((F.col(_RUN) + F.coalesce(F.col(_OFF_S), F.lit(0).cast(TOTAL))).cast(TOTAL).alias(running))
     return joined.select(*result_cols)
 
 

@@ -125,3 +125,8 @@ def test_reports_read_a_stored_ledger(spark, folder, scratch):
         assert sorted(map(tuple, from_store.collect())) == sorted(map(tuple, from_exports.collect())), name
     plan = _plan(reports.current_session(spark, folder, ledger=store))
     assert "PartitionFilters: [isnotnull(book_month" in plan
+
+
+def test_running_balance_adds_offsets_without_dividing(spark, folder):
+    final = reports.running_balance(spark, folder)._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "balance" in final and "/ 100" not in final
