@@ -66,3 +66,13 @@ def test_double_amount_text_matches_shortest_repr(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
     got = {r.i: r.t for r in df.select("i", number_text(F.col("v"), T.DoubleType()).alias("t")).collect()}
     assert got == {i: repr(v) for i, v in enumerate(values)}
+
+
+def test_first_and_last_valid_times(spark):
+    texts = [("01.01.0001", "0:0"), ("31.12.9999", "23:59"), ("1.1.0000", "1:1"), ("29.2.2023", "1:1"), ("1.3.2024", "24:00"), ("1.3.2024", "9:60"), ("1.3.2024 ", "9:5"), ("1.3.2024", "09:5"), (None, "1:1")]
+    ts, ok = timestamp_and_flag(F.col("d"), F.col("t"))
+    found = spark.createDataFrame(texts, "d string, t string").select(ts.cast("string"), ok).collect()
+    assert [tuple(row) for row in found] == [
+        ("0001-01-01 00:00:00", True), ("9999-12-31 23:59:00", True), (None, False), (None, False), ("2024-03-01 00:00:00", False),
+        ("2024-03-01 00:00:00", False), (None, False), ("2024-03-01 09:05:00", True), (None, False),
+    ]

@@ -130,3 +130,8 @@ def test_reports_read_a_stored_ledger(spark, folder, scratch):
 def test_running_balance_adds_offsets_without_dividing(spark, folder):
     final = reports.running_balance(spark, folder)._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
     assert "balance" in final and "/ 100" not in final
+
+
+def test_texts_are_parsed_without_splitting(spark, folder):
+    plan = _plan(reports.load_ledger(spark, folder))
+    assert "split(" not in plan and "trim(" not in plan
