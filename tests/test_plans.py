@@ -127,6 +127,12 @@ def test_reports_read_a_stored_ledger(spark, folder, scratch):
     assert "PartitionFilters: [isnotnull(book_month" in plan
 
 
+@pytest.mark.parametrize("name", ["player_activity"])
+def test_undated_bookings_are_dropped_without_parsing_dates_again(spark, folder, name):
+    conditions = [line for line in _plan(getattr(reports, name)(spark, folder)).splitlines() if line.startswith("Condition")]
+    assert conditions and not any("Datum" in line for line in conditions)
+
+
 def test_running_balance_adds_offsets_without_dividing(spark, folder):
     final = reports.running_balance(spark, folder)._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
     assert "balance" in final and "/ 100" not in final
