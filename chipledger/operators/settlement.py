@@ -42,10 +42,11 @@ def settlement_by_day(ledger: DataFrame, roster: DataFrame, tolerance: str = "0.
     emitted for its own date (marked as a day with bookings) and for the next
     one, then summed per (day, account): two partial aggregations instead of a
     self-join over a date range. The days with bookings come from the same
-    aggregated table, so the ledger is scanned once.
+    aggregated table, so the ledger is scanned once. Undated bookings drop out
+    after the sums: a filter on ``ts`` before them would parse every date again.
     """
-    dated = ledger.where(F.col("ts").isNotNull())
-    sums = dated.groupBy("account", F.to_date("ts").alias("day")).agg(F.sum("net").alias("_net"))
+    sums = ledger.groupBy("account", F.to_date("ts").alias("day")).agg(F.sum("net").alias("_net"), F.count("ts").alias("_dated"))
+    sums = sums.where("_dated > 0").drop("_dated")
     daily = filters.roster_entries(sums, roster)  # one row per account and day meets the roster
     shifted = daily.select(
         "account",

@@ -127,7 +127,7 @@ def test_reports_read_a_stored_ledger(spark, folder, scratch):
     assert "PartitionFilters: [isnotnull(book_month" in plan
 
 
-@pytest.mark.parametrize("name", ["player_activity"])
+@pytest.mark.parametrize("name", ["player_activity", "settlement_by_day"])
 def test_undated_bookings_are_dropped_without_parsing_dates_again(spark, folder, name):
     conditions = [line for line in _plan(getattr(reports, name)(spark, folder)).splitlines() if line.startswith("Condition")]
     assert conditions and not any("Datum" in line for line in conditions)
