@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from chipledger.operators import normalize
 from chipledger.plans import reports
 
 
@@ -141,3 +142,15 @@ def test_running_balance_adds_offsets_without_dividing(spark, folder):
 def test_texts_are_parsed_without_splitting(spark, folder):
     plan = _plan(reports.load_ledger(spark, folder))
     assert "split(" not in plan and "trim(" not in plan
+
+
+def _code(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("codegen")
+    return out.getvalue()
+
+
+def test_dates_are_parsed_once_a_row(spark):
+    export = spark.createDataFrame([("1.3.2024", "21:05", "5,00")], "Datum string, Zeit string, Betrag string")
+    assert _code(normalize.normalise(export)).count("DateTimeUtils.stringToTimestampWithoutTimeZone(") == 1
