@@ -154,3 +154,8 @@ def _code(df) -> str:
 def test_dates_are_parsed_once_a_row(spark):
     export = spark.createDataFrame([("1.3.2024", "21:05", "5,00")], "Datum string, Zeit string, Betrag string")
     assert _code(normalize.normalise(export)).count("DateTimeUtils.stringToTimestampWithoutTimeZone(") == 1
+
+
+def test_amounts_are_parsed_once_a_row(spark):
+    export = spark.createDataFrame([("1.3.2024", "21:05", "5,00")], "Datum string, Zeit string, Betrag string")
+    assert _code(normalize.normalise(export)).count("Decimal.fromString(") == 1
