@@ -37,7 +37,6 @@ from ..sources.fs import materialise
 _PID = "_scan_pid"
 _IDX = "_scan_idx"
 _RUN = "_scan_run"
-_CENTS = "_scan_cents"
 _OFF_N = "_scan_off_n"
 _OFF_S = "_scan_off_s"
 
@@ -51,9 +50,18 @@ _SAFE_CENTS = 2**62
 ROWS_PER_SORT_PARTITION = 4_000_000
 
 
-def _local_scan(group: Sequence[str], with_value: bool):
+def _local_scan(group: Sequence[str], value: str | None):
     """Per-partition numbering and running sum over already sorted rows."""
 
+    def cents_of(column: pa.Array) -> np.ndarray:
+        """Whole cents of a ``DECIMAL(p,2)`` column, null as zero: 64-bit integers up
+        to 18 digits, Python integers beyond."""
+        # Arrow stores a decimal as the low and the high half of a 128-bit integer.
+        halves = np.frombuffer(column.buffers()[1], dtype="<i8", count=2 * (column.offset + len(column)))
+        low, high = halves[2 * column.offset :: 2], halves[2 * column.offset + 1 :: 2]
+        cents = low if column.type.precision <= 18 else high.astype(object) * 2**64 + low.view("<u8").astype(object)
+        return np.where(column.is_valid().to_numpy(zero_copy_only=False), cents, 0) if column.null_count else cents
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -91,14 +99,9 @@ def _local_scan(group: Sequence[str], with_value: bool):
                 pa.array(pos.astype(np.int64), pa.int64()),
             ]
             names = list(batch.schema.names) + [_PID, _IDX]
-            if with_value:
-                cents_column = batch.column(_CENTS)
-                if pa.types.is_decimal(cents_column.type):
-                    values = np.array([int(x) for x in cents_column.to_pylist()], dtype=object)
-                    exact = False
-                else:
-                    values = cents_column.to_numpy(zero_copy_only=False)
-                    exact = int(np.abs(values).max()) * n + abs(carry_run) < _SAFE_CENTS
+            if value is not None:
+                values = cents_of(batch.column(value))
+                exact = values.dtype != object and int(np.abs(values).max()) * n + abs(carry_run) < _SAFE_CENTS
                 if exact:
                     c = np.cumsum(values.astype(np.int64))
                     zero = np.int64(0)
@@ -150,43 +153,39 @@ def ordered_scan(
     its small partitions.
     """
     group = list(group)
-    prepared = df
     if value is not None:
         vtype = df.schema[value].dataType
         if not (isinstance(vtype, T.DecimalType) and vtype.scale == 2):
             raise TypeError(f"running sums need a DECIMAL(p,2) money column, got {vtype}")
-        cents_type = "long" if vtype.precision <= 18 else "decimal(38,0)"
-        cents = (F.col(value) * 100).cast(cents_type)
-        prepared = df.withColumn(_CENTS, F.coalesce(cents, F.lit(0).cast(cents_type)))
     sort_keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     if summed:
-        ranged = prepared.repartitionByRange(*sort_keys)
+        ranged = df.repartitionByRange(*sort_keys)
     else:
         # The sort samples its input for range bounds and then reads it again to
         # shuffle; keeping the narrow input avoids computing it twice.
-        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-        ranged = prepared.repartitionByRange(sort_partitions(prepared, rows_per_partition), *sort_keys)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        ranged = df.repartitionByRange(sort_partitions(df, rows_per_partition), *sort_keys)
     sorted_rows = ranged.sortWithinPartitions(*sort_keys)
     out_schema = T.StructType(
-        prepared.schema.fields
+        df.schema.fields
         + [T.StructField(_PID, T.IntegerType()), T.StructField(_IDX, T.LongType())]
         + ([T.StructField(_RUN, T.DecimalType(38, 2))] if value is not None else [])
     )
-    local = sorted_rows.mapInArrow(_local_scan(group, value is not None), out_schema)
+    local = sorted_rows.mapInArrow(_local_scan(group, value), out_schema)
     local = materialise(local, "scan")
     if not summed:
-        prepared.unpersist()
+        df.unpersist()
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     if value is not None:
-        aggs.append(F.sum(F.col(_CENTS).cast("decimal(38,0)")).alias("_s"))
+        aggs.append(F.coalesce(F.sum(value), F.lit(0)).cast(TOTAL).alias("_s"))
     tallies = local.groupBy(_PID, *group).agg(*aggs)
     before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = tallies.select(
         _PID,
         *group,
         F.sum("_n").over(before).alias(_OFF_N),
-        *([(F.sum("_s").over(before) / 100).cast(TOTAL).alias(_OFF_S)] if value is not None else []),
+        *([F.sum("_s").over(before).cast(TOTAL).alias(_OFF_S)] if value is not None else []),
     ).where(F.col(_OFF_N).isNotNull())
     offsets = offsets.select(F.col(_PID).alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group], _OFF_N, *([_OFF_S] if value is not None else []))
 

@@ -9,8 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from chipledger.operators import ordering
 from chipledger.operators.ordering import ordered_scan
 from chipledger.operators.timeline import balance_range_all, ledger_order, running_balance
+from chipledger.sources.fs import materialise
 
 
 def _rows(seed: int, n: int):
@@ -128,3 +130,15 @@ def test_descending_order_with_many_range_partitions(spark, many_partitions):
     got = ordered_scan(df, order, rows_per_partition=25)
     want = sorted(rows, key=lambda r: (-r[3], r[0]))
     assert [r.seq for r in got.orderBy("position").collect()] == [r[0] for r in want]
+
+
+def test_the_scan_adds_up_the_money_column_itself(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordering, "materialise", lambda df, name: stored.append(df.columns) or materialise(df, name))
+    amounts = [None, Decimal("-0.01"), Decimal("9999999999999999.99"), Decimal("9999999999999999.99"), None, Decimal("-12.50")]
+    for money in ("decimal(18,2)", "decimal(28,2)"):
+        rows = spark.createDataFrame(list(enumerate(amounts)), f"seq long, net {money}")
+        got = ordered_scan(rows, [F.col("seq").asc()], value="net", position=None, running="balance").orderBy("seq").collect()
+        assert [r["net"] for r in got] == amounts
+        assert [r["balance"] for r in got] == [sum((a or Decimal(0) for a in amounts[: i + 1]), Decimal(0)) for i in range(6)]
+    assert stored == [["seq", "net", "_scan_pid", "_scan_idx", "_scan_run"]] * 2
