@@ -29,6 +29,8 @@ from .exports import read_export, to_stored_text
 BATCH_COLUMN = "batch"
 #: How the names of merged batches begin.
 MERGED = "merged-"
+#: A merged batch gets no more files than it has portions of this size.
+MERGED_FILE_BYTES = 8 * 2**20
 
 
 def new_batch_id(prefix: str = "b") -> str:
@@ -88,7 +90,9 @@ class AppendOnlyTable:
         merged = new_batch_id(MERGED)
         fs.write_text(spark, self._list_path(merged), "\n".join(held))
         rows = spark.read.option("basePath", self.root).parquet(*current.values()).drop(BATCH_COLUMN)
-        rows.hint("rebalance").write.mode("errorifexists").parquet(self.batch_path(merged))
+        # A scan reads many small files in one task, so the rows need no shuffle.
+        stored = sum(fs.size(spark, folder) for folder in current.values())
+        rows.coalesce(-(-stored // MERGED_FILE_BYTES) or 1).write.mode("errorifexists").parquet(self.batch_path(merged))
         return merged
 
     def replaced(self, spark: SparkSession) -> list[str]:

@@ -264,3 +264,18 @@ def test_intake_and_alert_streams_restart_without_loss_or_repeats(spark, scratch
     assert sorted((r.seq, r.message) for r in alerts.collect()) == [
         (1, "Ann: 5.0€"), (4, "Snacks: 3.1€"), (4, "Snacks: 3.1€")
     ]
+
+
+def test_merging_batches_needs_no_shuffle(spark, scratch):
+    table = AppendOnlyTable(f"{scratch}/table")
+    for number in range(3):
+        table.append_once(spark.range(number, number + 2), f"b{number}")
+    context, group = spark.sparkContext, "merge-without-shuffle"
+    context.setJobGroup(group, "merge")
+    try:
+        table.merge(spark)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = context.statusTracker().getJobIdsForGroup(group)
+    assert jobs and all(len(context.statusTracker().getJobInfo(job).stageIds) == 1 for job in jobs)
+    assert sorted(r.id for r in table.read(spark).collect()) == [0, 1, 1, 2, 2, 3]
