@@ -230,3 +230,15 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
             yield batch.map(to_text)
 
     return F.pandas_udf(run, T.StringType())(ids)
+
+
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """``ids`` as :func:`encode` gives them, and ``decoded``, their text. One Python
+    worker does both; the two functions in a row hold two workers in every task."""
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, to_text = Encoder(vocabulary), decoder(vocabulary)
+        for texts in batches:
+            ids = pd.Series(list(encoder.encode(texts)), index=texts.index, dtype=object)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(to_text)})
+
+    return F.pandas_udf(run, "ids array<int>, decoded string")(text)

@@ -57,9 +57,8 @@ def piece_round_trip(spark: SparkSession, source_dir: str, model: str | None = N
 
     ``model`` defaults to ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``."""
     vocabulary = pieces.Vocabulary.load(model or piece_model())
-    encoded = table(spark, source_dir, "documents").select("doc_id", pieces.encode(F.col("text"), vocabulary).alias("ids"))
-    decoded = encoded.withColumn("decoded", pieces.decode(F.col("ids"), vocabulary))
-    return decoded.select(
+    encoded = table(spark, source_dir, "documents").select("doc_id", pieces.round_trip(F.col("text"), vocabulary).alias("pieces"))
+    return encoded.select("doc_id", "pieces.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -85,9 +85,8 @@ def to_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
     """Token ids of each document, and whether they decode to its text."""
     small_batches(spark)
     vocabulary = pieces.Vocabulary.load(piece_model())
-    encoded = docs.select("doc_id", "source", "lang", "text", pieces.encode(F.col("text"), vocabulary).alias("ids"))
-    decoded = encoded.withColumn("decoded", pieces.decode(F.col("ids"), vocabulary))
-    return decoded.select("doc_id", "source", "lang", "ids", (F.col("decoded") == F.col("text")).alias("intact"))
+    encoded = docs.withColumn("pieces", pieces.round_trip(F.col("text"), vocabulary))
+    return encoded.select("doc_id", "source", "lang", "pieces.ids", (F.col("pieces.decoded") == F.col("text")).alias("intact"))
 
 
 STAGES = [

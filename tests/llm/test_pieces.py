@@ -42,3 +42,14 @@ def test_columns(spark, model):
     for row in rows:
         assert row["ids"][-1] == vocabulary.end_id
         assert row["back"] == (row["text"] or "").replace("▁", " ")
+
+
+def test_round_trip_takes_one_python_worker(spark, model, capsys):
+    vocabulary = pieces.Vocabulary.load(model)
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate([None, *ODD])], "id long, text string")
+    both = texts.select("id", "text", pieces.round_trip(texts["text"], vocabulary).alias("pieces")).select("id", "text", "pieces.*")
+    apart = texts.withColumn("ids", pieces.encode(texts["text"], vocabulary))
+    apart = apart.withColumn("decoded", pieces.decode(apart["ids"], vocabulary))
+    assert sorted(both.collect(), key=lambda r: r["id"]) == sorted(apart.collect(), key=lambda r: r["id"])
+    both.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
