@@ -12,9 +12,9 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..sources.fs import materialise
 from .scaling import running_sum
@@ -135,14 +135,21 @@ def mix(
     seeded = docs.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id"))
     drawn = running_sum(seeded, ["sources", "_draw", "doc_id"], "size", "_end")
     starts = drawn.groupBy("sources").agg(F.min(F.col("_end") - F.col("size")).alias("_start"))
-    plan = _table(spark, "sources array<string>, _words long, _used long", [(list(p), patterns[p], used[p]) for p in patterns])
+    plan = _table(
+        spark,
+        {"sources": pa.list_(pa.string()), "_words": pa.int64(), "_used": pa.int64()},
+        [(list(p), patterns[p], used[p]) for p in patterns],
+    )
     limits = F.broadcast(starts.join(plan, "sources"))  # MAX_PATTERNS rows at most
     before = F.col("_end") - F.col("size") - F.col("_start")
     zero = F.lit(0).cast("long")
     rounds = [F.greatest(zero, F.least("size", F.col("_used") - k * F.col("_words") - before)) for k in range(repeats)]
     taken = drawn.join(limits, "sources").select("doc_id", "size", "sources", sum(rounds[1:], rounds[0]).alias("taken"))
-    return taken, _table(spark, "source string, source_size long, target double", [(s, sizes[s], float(targets[s])) for s in sizes])
+    by_source = {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64()}
+    return taken, _table(spark, by_source, [(s, sizes[s], float(targets[s])) for s in sizes])
 
 
-def _table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, T.StructType.fromDDL(schema))
+def _table(spark: SparkSession, columns: dict[str, pa.DataType], rows: list[tuple]) -> DataFrame:
+    """A small table. As Arrow data it needs no Python workers on the executors,
+    which Python rows do."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema=pa.schema(columns)))

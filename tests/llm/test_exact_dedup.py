@@ -42,3 +42,12 @@ def test_state_outlives_a_restart(spark):
         await_completion(exact_dedup.start_digest_state(spark, f"{home}/arrivals", entries, f"{home}/checkpoint"))
     state = entries.current(spark, ["text_sha256"], ["newest", "group_size"]).collect()
     assert sorted((row["newest"]["doc_id"], row["group_size"]) for row in state) == [(9, 3), (500, 1), (700, 1), (900, 1)]
+
+
+def test_clashes_take_one_python_worker(spark, capsys):
+    texts = spark.createDataFrame([("Same",), ("same",), ("other",), (None,), ("",)], "text string")
+    digests = [(hashlib.sha256(text).hexdigest(),) for text in (b"same", b"")]
+    found = exact_dedup.clashes(texts, spark.createDataFrame(digests, "text_sha256 string"))
+    assert found.count() == 0
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

@@ -38,3 +38,12 @@ def test_sizes_of_odd_texts(spark):
     docs = spark.createDataFrame([(i, t, None, 7) for i, t in enumerate(texts)], "doc_id long, text string, source string, size long")
     assert [row["size"] for row in mixing.sized(docs).orderBy("doc_id").collect()] == [0, 0, 0, 1, 3]
     assert mixing.mix(mixing.sized(docs.limit(0)))[0].count() == 0
+
+
+def test_sources_need_no_python_worker(spark, capsys):
+    docs = spark.createDataFrame([(1, 10, ["a"]), (2, 30, [None])], "doc_id long, size long, sources array<string>")
+    _, sources = mixing.mix(docs)
+    assert sorted(map(tuple, sources.collect()), key=str) == [("a", 10, 20.0), (None, 30, 40.0)]
+    assert sources.dtypes == [("source", "string"), ("source_size", "bigint"), ("target", "double")]
+    sources.explain()
+    assert "LocalTableScan" in capsys.readouterr().out
